@@ -11,9 +11,16 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradebook.operators import audit, curves, enrich, history, ingest, reports, sectors
-from tradebook.sources.tables import read_landed, read_sector_listings, table_path
+from tradebook.plans import refresh, upsert
+from tradebook.schema import KEPT_COLUMNS
+from tradebook.session import run_dir
+from tradebook.sources import csv, store, views
+from tradebook.sources.tables import read_landed, read_sector_listings, read_sheet_exports, table_path
+from tradebook.streaming import ingest as stream_ingest
+from tradebook.streaming import reports as stream_reports
 
 # Date parameters as published with the original reports.
 REVIEW_START = _dt.date(2021, 11, 1)
@@ -287,3 +294,100 @@ def journal_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 def journal_changes_since(spark: SparkSession, root: str) -> DataFrame:
     return history.journal_changes_since(*read_landed(spark, root))
+
+
+# Stored table, exports and views
+
+
+def _refreshed(spark: SparkSession, root: str, name: str) -> refresh.RefreshResult:
+    base = run_dir(spark, name)
+    exports, rows = read_landed(spark, root)
+    return refresh.full_refresh(spark, exports, rows, f"{base}/journal", f"{base}/exports")
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuilds the stored journal, its exports and views; returns the stored table."""
+    return _refreshed(spark, root, "full_refresh").journal
+
+
+def table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The stored journal table read back by name, every column."""
+    result = _refreshed(spark, root, "table_scan")
+    return store.read_journal(spark, result.table_dir)
+
+
+def csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """The journal written as a semicolon export and read back as text."""
+    path = csv.write_csv(_journal(spark, root), f"{run_dir(spark, 'csv_export')}/journal")
+    return csv.read_csv_text(spark, path, list(KEPT_COLUMNS))
+
+
+_CURVE_COLUMNS = ("trade_id", "sell_shares_date_3", "sell_datetime", "trades_won", "trades_total",
+                  "win_rate_10_sma", "win_rate_cumulative", "row_num_in_window")
+
+
+def sorted_export(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the enriched journal, monthly return and curve exports sorted by their first
+    column; returns the curve read back in part-file order with its position."""
+    enriched = _enriched(spark, root)
+    base = run_dir(spark, "sorted_export")
+    csv.export_sorted(enriched, f"{base}/enriched_journal")
+    csv.export_sorted(reports.monthly_return(enriched), f"{base}/monthly_return")
+    curve = curves.win_rate_cumulative(enriched)
+    types = {f.name: f.dataType for f in curve.schema.fields}
+    path = csv.export_sorted(curve, f"{base}/win_rate_cumulative")
+    back = csv.read_in_file_order(spark, path, list(_CURVE_COLUMNS))
+    return back.select("row_pos", *[F.col(c).cast(types[c]).alias(c) for c in _CURVE_COLUMNS])
+
+
+def view_query(spark: SparkSession, root: str) -> DataFrame:
+    """Refreshes, publishes the five views and queries the monthly report view."""
+    _refreshed(spark, root, "view_query")
+    return spark.sql(f"SELECT * FROM {views.MONTHLY_VIEW}")
+
+
+def view_drop(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the views, drops the enriched journal view and queries the curve view."""
+    _refreshed(spark, root, "view_drop")
+    views.drop_view(spark, views.ENRICHED_VIEW)
+    return spark.sql(f"SELECT * FROM {views.CURVE_VIEW}")
+
+
+# Exports merged into the stored journal per upsert batch by the ready-made job.
+UPSERT_BATCH_EXPORTS = 16
+
+
+def journal_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merges every landed export into a stored journal in landing-order batches."""
+    base = run_dir(spark, "journal_upsert")
+    exports, rows = read_landed(spark, root)
+    result = upsert.journal_upsert(spark, exports, rows, f"{base}/journal", UPSERT_BATCH_EXPORTS,
+                                   f"{base}/staging")
+    return result.journal
+
+
+def _stream(spark: SparkSession, root: str, base: str, hooks=None) -> DataFrame:
+    rows = stream_ingest.read_rows_stream(spark, root, "journal_rows.parquet")
+    exports = read_sheet_exports(spark, table_path(root, "sheet_exports"))
+    return stream_ingest.ingest_available(rows, exports, f"{base}/journal", f"{base}/checkpoint", hooks)
+
+
+def streaming_journal_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the landed rows into the stored journal; returns the journal after the stream."""
+    return _stream(spark, root, run_dir(spark, "streaming_journal_ingest"))
+
+
+def streaming_monthly_return(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly closed-profit table maintained from the stream."""
+    base = run_dir(spark, "streaming_monthly_return")
+    report = stream_reports.MonthlyReturnMaintainer(f"{base}/report")
+    _stream(spark, root, base, [report])
+    return report.result(spark)
+
+
+def streaming_win_rate_cumulative(spark: SparkSession, root: str) -> DataFrame:
+    """The win-rate curve maintained from the stream."""
+    base = run_dir(spark, "streaming_win_rate_cumulative")
+    report = stream_reports.WinRateCurveMaintainer(f"{base}/report")
+    _stream(spark, root, base, [report])
+    return report.result(spark)

@@ -93,18 +93,24 @@ def typed_rows(scanned: DataFrame) -> DataFrame:
                           *typed_columns(lambda name: cell(positions[name])))
 
 
-def newest_versions(typed: DataFrame, key: str = "trade_id") -> DataFrame:
+def newest_versions(typed: DataFrame, key: str = "trade_id", keep_version: bool = False) -> DataFrame:
     """One row per non-null ``key``: the version with the greatest ``VERSION_KEY``.
 
     Landing order plays no part, so a late-landing older export never replaces a newer one.
     The aggregation combines map-side, so a trade with many versions costs one row per task.
+    With ``keep_version`` the winning key is kept as a ``_version`` struct, so that stored
+    journals can be merged with later batches by the same rule.
     """
     payload = F.struct(*[F.col(c) for c in KEPT_COLUMNS])
-    version = F.struct(*[F.col(c) for c in VERSION_KEY])
-    return (typed.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.max_by(payload, version).alias("v"))
-            .select(*[F.col("v")[c].alias(c) for c in KEPT_COLUMNS]))
+    if "_version" in typed.columns:
+        version = F.col("_version")
+    else:
+        version = F.struct(*[F.col(c) for c in VERSION_KEY])
+    winners = (typed.where(F.col(key).isNotNull())
+               .groupBy(key)
+               .agg(F.max_by(payload, version).alias("v"), F.max(version).alias("_version")))
+    cols = [F.col("v")[c].alias(c) for c in KEPT_COLUMNS]
+    return winners.select(*cols, "_version") if keep_version else winners.select(*cols)
 
 
 def typed_journal(exports: DataFrame, rows: DataFrame) -> DataFrame:
