@@ -64,3 +64,25 @@ def mean_rounded(unit_sum: Column, count: Column, term_places: int, places: int)
     """
     den = _whole(count) * _whole(10 ** (term_places - places))
     return _from_units(rounded_units(unit_sum, den, 0), places)
+
+
+# DuckDB counterparts, used by the reference SQL that checks the DataFrame plans.
+
+
+def rounded_units_sql(num: str, den: str, places: int = 0) -> str:
+    """SQL text of :func:`rounded_units` for DuckDB: whole ``10**-places`` units as HUGEINT."""
+    a, b = f"CAST(({num}) AS HUGEINT)", f"CAST(({den}) AS HUGEINT)"
+    return (f"(CASE WHEN {b} = 0 THEN NULL ELSE sign({a}) * sign({b}) * "
+            f"((2 * abs({a}) * {10 ** places} + abs({b})) // (2 * abs({b}))) END)")
+
+
+def units_to_decimal_sql(units: str, places: int, precision: int) -> str:
+    """SQL text turning whole ``10**-places`` units into ``DECIMAL(precision, places)``."""
+    step = "1" if places == 0 else "0." + "0" * (places - 1) + "1"
+    return (f"CAST(CAST({units} AS DECIMAL(30,0)) * CAST('{step}' AS DECIMAL({places + 1},{places}))"
+            f" AS DECIMAL({precision},{places}))")
+
+
+def win_rate_sql(won: str, total: str, places: int = 1) -> str:
+    """SQL text of :func:`win_rate`."""
+    return units_to_decimal_sql(rounded_units_sql(f"100 * ({won})", total, places), places, 3 + places)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradebook.functions.casts import to_int
 from tradebook.functions.metrics import position_open
-from tradebook.operators.ingest import ROW_KEY, cell
+from tradebook.operators.ingest import ROW_KEY, SHEET_SCAN_SQL, TYPED_ROWS_SQL, TYPED_JOURNAL_SQL, _int_sql, cell
 from tradebook.operators.ordering import global_positions
 from tradebook.schema import RAW_COLUMNS, VERSION_KEY
 
@@ -89,7 +89,7 @@ def _grid_suffix_prefix(cells: pd.DataFrame) -> pd.DataFrame:
 MIN_BLOCK_ROWS = 100_000
 
 
-def late_exports(exports: DataFrame) -> DataFrame:
+def late_exports(exports: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Exports that landed after some export with a strictly later export time.
 
     ``overtaken_by`` counts exports F with ``F.exported_at > E.exported_at`` and
@@ -97,13 +97,15 @@ def late_exports(exports: DataFrame) -> DataFrame:
     and by ``(landed_at, exported_at, id)`` (y) turns this into counting points with a larger
     x and a smaller y, which is exact with ties. It is solved in blocks of positions: a coarse
     grid of block counts plus exact counts inside x-blocks, y-blocks and cells, so no pair of
-    exports is ever materialised and every group is bounded by the block size.
+    exports is ever materialised and every group is bounded by the block size. The default
+    block of ``n ** (2/3)`` exports keeps the coarse grid (``(n / block) ** 2`` cells) no larger
+    than one block.
     """
     base = exports.select("export_id", "exported_at", "landed_at")
     a, l, i = F.col("exported_at"), F.col("landed_at"), F.col("export_id")
     ranked = global_positions(global_positions(base, [a, l, i], "x"), [l, a, i], "y")
     n = base.count()
-    block = max(MIN_BLOCK_ROWS, math.ceil(n ** (2 / 3))) if n else MIN_BLOCK_ROWS
+    block = block_rows or (max(MIN_BLOCK_ROWS, math.ceil(n ** (2 / 3))) if n else MIN_BLOCK_ROWS)
     pts = ranked.select("export_id", "exported_at", "landed_at", "x", "y",
                         F.floor(F.col("x") / block).cast("long").alias("bx"),
                         F.floor(F.col("y") / block).cast("long").alias("by"))
@@ -171,3 +173,57 @@ def trade_version_history(typed: DataFrame) -> DataFrame:
     seen = (~F.col("winner.open")) & F.coalesce(F.col("first_open_at") < F.col("winner.exported_at"), F.lit(False))
     return per_trade.select("trade_id", "rows", "exports", "first_exported_at", "last_exported_at",
                             seen.alias("seen_open_then_closed"))
+
+
+# Reference SQL (DuckDB), written as direct pairwise and per-key definitions.
+
+EXPORT_AUDIT_SQL = f"""
+WITH k AS (SELECT export_id, row_index, count(*) AS copies, any_value(cells) AS cells
+           FROM journal_rows GROUP BY export_id, row_index),
+a AS (SELECT export_id,
+             count(*) FILTER (WHERE row_index >= 1) AS data_rows,
+             bool_or(row_index = 0) AS has_header,
+             count(*) FILTER (WHERE row_index >= 1 AND len(cells) < 35) AS short_rows,
+             count(*) FILTER (WHERE row_index >= 1 AND len(cells) > 35) AS long_rows,
+             count(*) FILTER (WHERE row_index >= 1 AND {_int_sql('cells[1]')} IS NULL) AS bad_id_rows,
+             CAST(sum(copies - 1) AS BIGINT) AS retry_copies
+      FROM k GROUP BY export_id)
+SELECT e.export_id, e.exported_at, e.landed_at, coalesce(a.data_rows, 0) AS data_rows,
+       coalesce(a.has_header, false) AS has_header, coalesce(a.short_rows, 0) AS short_rows,
+       coalesce(a.long_rows, 0) AS long_rows, coalesce(a.bad_id_rows, 0) AS bad_id_rows,
+       coalesce(a.retry_copies, 0) AS retry_copies,
+       CAST(date_diff('second', e.exported_at, e.landed_at) AS BIGINT) AS lag_seconds
+FROM sheet_exports e LEFT JOIN a ON e.export_id = a.export_id
+"""
+
+LATE_EXPORTS_SQL = """
+SELECT e.export_id, e.exported_at, e.landed_at, count(*) AS overtaken_by
+FROM sheet_exports e JOIN sheet_exports f ON f.exported_at > e.exported_at AND f.landed_at < e.landed_at
+GROUP BY e.export_id, e.exported_at, e.landed_at
+"""
+
+DUPLICATE_PAYLOADS_SQL = """
+WITH s AS (SELECT DISTINCT r.export_id, e.exported_at, r.row_index, r.cells
+           FROM journal_rows r JOIN sheet_exports e ON r.export_id = e.export_id),
+n AS (SELECT export_id, exported_at, count(*) AS rows FROM s GROUP BY export_id, exported_at),
+pairs AS (
+  SELECT a.export_id, b.export_id AS other, a.exported_at, a.rows
+  FROM n a JOIN n b ON a.exported_at = b.exported_at AND a.rows = b.rows AND b.export_id < a.export_id
+  WHERE (SELECT count(*) FROM s x JOIN s y ON x.row_index = y.row_index AND x.cells IS NOT DISTINCT FROM y.cells
+         WHERE x.export_id = a.export_id AND y.export_id = b.export_id) = a.rows)
+SELECT export_id, min(other) AS duplicate_of, exported_at, CAST(rows AS BIGINT) AS rows
+FROM pairs GROUP BY export_id, exported_at, rows
+"""
+
+TRADE_VERSION_HISTORY_SQL = f"""
+WITH t AS (SELECT * FROM ({TYPED_ROWS_SQL}) WHERE trade_id IS NOT NULL),
+w AS (SELECT trade_id, exported_at AS w_at, coalesce(sell_datetime = TIMESTAMP '1970-01-01 00:00:00', false) AS w_open
+      FROM t QUALIFY row_number() OVER (PARTITION BY trade_id
+                                        ORDER BY exported_at DESC, export_id DESC, row_index DESC) = 1)
+SELECT t.trade_id, count(*) AS rows, count(DISTINCT t.export_id) AS exports,
+       min(t.exported_at) AS first_exported_at, max(t.exported_at) AS last_exported_at,
+       (NOT any_value(w.w_open)) AND coalesce(bool_or(t.sell_datetime = TIMESTAMP '1970-01-01 00:00:00'
+                                                    AND t.exported_at < w.w_at), false) AS seen_open_then_closed
+FROM t JOIN w ON t.trade_id = w.trade_id
+GROUP BY t.trade_id
+"""

@@ -175,3 +175,76 @@ def cell_profile(scanned: DataFrame) -> DataFrame:
                     F.col("absent").cast("bigint").alias("absent"),
                     F.col("blank").cast("bigint").alias("blank"),
                     F.col("untyped").cast("bigint").alias("untyped")))
+
+
+# Reference SQL (DuckDB) over the landed tables registered as views under their names.
+
+
+def _cell_sql(position: int) -> str:
+    return f"cells[{position}]"
+
+
+def _int_sql(text: str) -> str:
+    return f"TRY_CAST(trunc(TRY_CAST(trim({text}) AS DECIMAL(38,28))) AS INTEGER)"
+
+
+def _typed_sql(name: str, text: str) -> str:
+    if name in INT_COLUMNS:
+        return _int_sql(text)
+    if name in DECIMAL_COLUMNS:
+        return f"TRY_CAST(trim({text}) AS DECIMAL(8,4))"
+    if name in DATE_COLUMNS:
+        days = _int_sql(text)
+        return f"(CASE WHEN {days} BETWEEN -693593 AND 2958465 THEN DATE '1899-12-30' + {days} END)"
+    if name == TIMESTAMP_COLUMN:
+        micros = (f"round(CAST(TRY_CAST(trim({text}) AS DECIMAL(38,28)) AS DECIMAL(25,15))"
+                  f" * CAST(86400000000 AS DECIMAL(12,0)))")
+        closed = (f"(CASE WHEN {micros} >= 0 AND {micros} < 255611462400000000 "
+                  f"THEN make_timestamp(CAST({micros} AS BIGINT) - 2209161600000000) END)")
+        return (f"(CASE WHEN {text} IS NULL OR {text} <= '0' THEN TIMESTAMP '1970-01-01 00:00:00' "
+                f"ELSE {closed} END)")
+    return text
+
+
+SHEET_SCAN_SQL = """
+SELECT DISTINCT r.export_id, r.row_index, e.exported_at, r.cells
+FROM journal_rows r JOIN sheet_exports e ON r.export_id = e.export_id
+WHERE r.row_index >= 1
+"""
+
+BIND_COLUMNS_SQL = "SELECT export_id, row_index, " + ", ".join(
+    f'{_cell_sql(i + 1)} AS "{name}"' for i, name in enumerate(RAW_COLUMNS)) + f" FROM ({SHEET_SCAN_SQL})"
+
+PRUNE_COLUMNS_SQL = "SELECT export_id, row_index, " + ", ".join(
+    f'"{name}"' for name in KEPT_COLUMNS) + f" FROM ({BIND_COLUMNS_SQL})"
+
+_POSITIONS = {name: i + 1 for i, name in enumerate(RAW_COLUMNS)}
+
+TYPED_ROWS_SQL = "SELECT export_id, row_index, exported_at, " + ", ".join(
+    f"{_typed_sql(name, _cell_sql(_POSITIONS[name]))} AS {name}" for name in KEPT_COLUMNS
+) + f" FROM ({SHEET_SCAN_SQL})"
+
+TYPED_JOURNAL_SQL = "SELECT " + ", ".join(KEPT_COLUMNS) + f""" FROM ({TYPED_ROWS_SQL})
+WHERE trade_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY exported_at DESC, export_id DESC, row_index DESC) = 1
+"""
+
+ROW_QUARANTINE_SQL = f"""
+SELECT export_id, row_index, exported_at, cells[1] AS trade_id_text,
+       CASE WHEN len(list_filter(cells, lambda x: x IS NOT NULL AND x <> '')) = 0 THEN 'empty_row'
+            ELSE 'bad_trade_id' END AS reason
+FROM ({SHEET_SCAN_SQL})
+WHERE {_int_sql('cells[1]')} IS NULL
+"""
+
+TRADE_ID_CONFLICTS_SQL = f"""
+WITH b AS (SELECT {_int_sql('trade_id')} AS tid, * FROM ({BIND_COLUMNS_SQL}) x
+           JOIN (SELECT export_id AS e2, row_index AS r2, exported_at FROM ({SHEET_SCAN_SQL})) s
+             ON x.export_id = s.e2 AND x.row_index = s.r2)
+SELECT tid AS trade_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT [{", ".join(f'"{n}"' for n in RAW_COLUMNS)}]) AS BIGINT) AS versions,
+       min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at
+FROM b WHERE tid IS NOT NULL
+GROUP BY tid
+HAVING count(DISTINCT [{", ".join(f'"{n}"' for n in RAW_COLUMNS)}]) >= 2
+"""

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tradebook.functions import calendar as cal
 from tradebook.functions.rates import RATIO_TERM_PLACES, is_win, mean_rounded, round_ratio, rounded_units, win_rate
-from tradebook.operators.enrich import closed, open_trades, with_calendar_keys
+from tradebook.functions.rates import rounded_units_sql, units_to_decimal_sql, win_rate_sql
+from tradebook.operators.enrich import ENRICHED_JOURNAL_SQL, closed, open_trades, with_calendar_keys
+from tradebook.operators.ingest import TYPED_JOURNAL_SQL
 
 _DateLike = _dt.date | str
 
@@ -279,3 +281,153 @@ def losses_beyond_stop(enriched: DataFrame) -> DataFrame:
     risk = F.col("money_at_risk")
     return (closed(enriched).where((risk > 0) & (F.col("profit_total") < -risk))
             .select("trade_id", "ticker", "sell_datetime", "profit_total", "money_at_risk", "risk_reward_ratio"))
+
+
+# Reference SQL (DuckDB), in the literal row-level form of each report.
+
+_E = f"({ENRICHED_JOURNAL_SQL})"
+_J = f"({TYPED_JOURNAL_SQL})"
+_CLOSED = f"(SELECT * FROM {_E} WHERE NOT position_open)"
+_MONTH = "strftime(sell_datetime, '%Y-%m')"
+_DOW = "CAST(dayofweek(entry_date) AS INTEGER)"
+
+
+def _mean_rr_sql(ratio_num: str = "profit_total", ratio_den: str = "money_at_risk") -> str:
+    term = rounded_units_sql(ratio_num, ratio_den, 12)
+    mean = rounded_units_sql(f"sum({term})", f"count({term}) * 10000000000", 0)
+    return units_to_decimal_sql(mean, 2, 18)
+
+
+def _outcome_sql(key: str, name: str, with_rr: bool = False) -> str:
+    rr = f", {_mean_rr_sql()} AS avg_risk_reward_ratio" if with_rr else ""
+    return f"""
+SELECT {key} AS {name}, count(*) AS trades_total, count(*) FILTER (WHERE profit_total > 0) AS trades_won,
+       {win_rate_sql("count(*) FILTER (WHERE profit_total > 0)", "count(*)")} AS win_rate,
+       CAST(sum(profit_total) AS BIGINT) AS sum_profit{rr}
+FROM {_CLOSED} GROUP BY {key}
+"""
+
+
+MONTHLY_RETURN_SQL = f"""
+WITH cte AS (
+  SELECT trade_id, {_MONTH} AS month_of_date,
+         sum(profit_total) OVER (PARTITION BY {_MONTH}) AS sum_profit_per_month,
+         row_number() OVER (PARTITION BY {_MONTH} ORDER BY trade_id) AS rn
+  FROM {_CLOSED})
+SELECT month_of_date, CAST(sum_profit_per_month AS BIGINT) AS sum_profit_per_month FROM cte WHERE rn = 1
+"""
+
+WIN_RATE_BY_WEEKDAY_SQL = f"""
+WITH t AS (
+  SELECT trade_id, position_open, {_DOW} AS day_of_week_num, strftime(entry_date, '%A') AS day_of_week,
+         count(*) FILTER (WHERE profit_total > 0) OVER (PARTITION BY {_DOW}) AS trades_won,
+         count(*) OVER (PARTITION BY {_DOW}) AS trades_total,
+         row_number() OVER (PARTITION BY {_DOW} ORDER BY trade_id) AS rn
+  FROM {_E})
+SELECT trades_won, trades_total, {win_rate_sql("trades_won", "trades_total")} AS win_rate_by_entry_day,
+       day_of_week_num, day_of_week
+FROM t WHERE rn = 1 AND NOT position_open
+"""
+
+WIN_RATE_BY_WEEKDAY_CLOSED_SQL = f"""
+SELECT count(*) FILTER (WHERE profit_total > 0) AS trades_won, count(*) AS trades_total,
+       {win_rate_sql("count(*) FILTER (WHERE profit_total > 0)", "count(*)")} AS win_rate_by_entry_day,
+       {_DOW} AS day_of_week_num, min(strftime(entry_date, '%A')) AS day_of_week
+FROM {_CLOSED} GROUP BY {_DOW}
+"""
+
+PRICE_BAND_SUMMARY_SQL = f"""
+SELECT CASE WHEN entry_price < 10 THEN 'less than 10$' WHEN entry_price >= 10 THEN 'greater than 10$' END
+         AS stock_price_group,
+       count(*) AS count_trades, CAST(sum(profit_total) AS BIGINT) AS sum_profits_in_dollar,
+       {_mean_rr_sql()} AS avg_risk_reward_ratio
+FROM {_E} GROUP BY 1
+"""
+
+HOLDINGS_AT_DATE_SQL = f"""
+SELECT count(ticker) AS tickers_at_date FROM {_J}
+WHERE DATE '2021-11-08' BETWEEN entry_date AND sell_shares_date_3
+"""
+
+DISTINCT_HOLDINGS_AT_DATE_SQL = f"""
+SELECT count(DISTINCT ticker) AS tickers_at_date, count(ticker) AS trades_at_date FROM {_J}
+WHERE DATE '2021-11-08' BETWEEN entry_date AND sell_shares_date_3 AND ticker IS NOT NULL
+"""
+
+MISSING_REVIEWS_SQL = f"""
+SELECT * FROM {_E}
+WHERE entry_date BETWEEN DATE '2021-11-01' AND DATE '2021-11-30'
+  AND trello_trade_review != 'yes' AND position_open = FALSE
+"""
+
+MISSING_REVIEWS_BY_MONTH_SQL = f"""
+SELECT strftime(entry_date, '%Y-%m') AS entry_month, count(*) AS trades
+FROM {_CLOSED} WHERE trello_trade_review != 'yes' GROUP BY 1
+"""
+
+GROUP_TOTALS_SQL = f"""
+SELECT trade_id, {_MONTH} AS month_of_date,
+       CAST(sum(profit_total) OVER (PARTITION BY {_MONTH}) AS BIGINT) AS sum_profit_per_month,
+       {_DOW} AS day_of_week_num,
+       count(*) FILTER (WHERE profit_total > 0) OVER (PARTITION BY {_DOW}) AS weekday_trades_won,
+       count(*) OVER (PARTITION BY {_DOW}) AS weekday_trades_total
+FROM {_E}
+"""
+
+FIRST_TRADE_PER_GROUP_SQL = f"""
+SELECT 'weekday' AS group_kind, CAST({_DOW} AS VARCHAR) AS group_key, trade_id, position_open
+FROM {_E} QUALIFY row_number() OVER (PARTITION BY {_DOW} ORDER BY trade_id) = 1
+UNION ALL
+SELECT 'month', {_MONTH}, trade_id, position_open
+FROM {_E} QUALIFY row_number() OVER (PARTITION BY {_MONTH} ORDER BY trade_id) = 1
+"""
+
+TICKER_PERFORMANCE_SQL = _outcome_sql("ticker", "ticker", with_rr=True)
+CAP_GROUP_PERFORMANCE_SQL = _outcome_sql("cap_group", "cap_group")
+SETUP_RATING_PERFORMANCE_SQL = _outcome_sql("setup_rating", "setup_rating", with_rr=True)
+YEARLY_RETURN_SQL = _outcome_sql("CAST(year(sell_datetime) AS INTEGER)", "close_year")
+WIN_RATE_MONTHLY_SQL = _outcome_sql(_MONTH, "month_of_date")
+
+MONTHLY_RETURN_BY_CAP_GROUP_SQL = f"""
+SELECT {_MONTH} AS month_of_date, cap_group, CAST(sum(profit_total) AS BIGINT) AS sum_profit_per_month,
+       count(*) AS trades
+FROM {_CLOSED} GROUP BY 1, 2
+"""
+
+REALISED_PROFIT_BY_LEG_MONTH_SQL = f"""
+WITH legs AS (
+  SELECT sell_shares_date_1 AS d, partial_profit_1 AS p FROM {_E}
+  UNION ALL SELECT sell_shares_date_2, partial_profit_2 FROM {_E}
+  UNION ALL SELECT sell_shares_date_3, partial_profit_3 FROM {_E})
+SELECT strftime(d, '%Y-%m') AS leg_month, CAST(sum(p) AS BIGINT) AS realised_profit, count(*) AS legs
+FROM legs WHERE d IS NOT NULL GROUP BY 1
+"""
+
+HOLDING_PERIOD_SUMMARY_SQL = f"""
+SELECT CASE WHEN profit_total > 0 THEN 'win' ELSE 'loss' END AS outcome, count(*) AS trades,
+       {units_to_decimal_sql(rounded_units_sql("sum(sell_shares_date_3 - entry_date)", "count(*)", 1), 1, 10)}
+         AS avg_days_held,
+       CAST(min(sell_shares_date_3 - entry_date) AS INTEGER) AS min_days_held,
+       CAST(max(sell_shares_date_3 - entry_date) AS INTEGER) AS max_days_held
+FROM {_CLOSED} WHERE entry_date IS NOT NULL AND sell_shares_date_3 IS NOT NULL GROUP BY 1
+"""
+
+OPEN_POSITIONS_SQL = f"""
+SELECT trade_id, ticker, entry_date, share_amount,
+       CAST(sell_shares_amount_1 + sell_shares_amount_2 + sell_shares_amount_3 AS BIGINT) AS shares_sold,
+       CAST(share_amount AS BIGINT) - (sell_shares_amount_1 + sell_shares_amount_2 + sell_shares_amount_3)
+         AS shares_remaining,
+       purchase_price_total, money_at_risk, profit_total AS realised_profit
+FROM {_E} WHERE position_open
+"""
+
+OPEN_RISK_BY_TICKER_SQL = f"""
+SELECT ticker, count(*) AS open_trades, CAST(sum(purchase_price_total) AS BIGINT) AS purchase_total,
+       CAST(sum(money_at_risk) AS BIGINT) AS money_at_risk
+FROM ({OPEN_POSITIONS_SQL}) GROUP BY ticker
+"""
+
+LOSSES_BEYOND_STOP_SQL = f"""
+SELECT trade_id, ticker, sell_datetime, profit_total, money_at_risk, risk_reward_ratio
+FROM {_CLOSED} WHERE money_at_risk > 0 AND profit_total < -money_at_risk
+"""

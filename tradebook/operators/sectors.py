@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradebook.functions.rates import is_win, win_rate
-from tradebook.operators.enrich import closed
+from tradebook.functions.rates import is_win, win_rate, win_rate_sql
+from tradebook.operators.enrich import ENRICHED_JOURNAL_SQL, closed
+from tradebook.operators.ingest import TYPED_JOURNAL_SQL
 from tradebook.operators.ordering import global_positions
 
 _LISTING = ("ticker", "sector", "industry")
@@ -74,3 +75,39 @@ def unmatched_tickers(journal: DataFrame, dim: DataFrame) -> DataFrame:
     """Non-null journal tickers absent from the dimension, with their trade counts."""
     per_ticker = journal.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(F.count("*").alias("trades"))
     return per_ticker.join(dim.select("ticker"), "ticker", "left_anti")
+
+
+# Reference SQL (DuckDB).
+
+_DISTINCT_SQL = """
+SELECT ticker, sector, industry, count(*) OVER (PARTITION BY ticker) AS n
+FROM (SELECT DISTINCT ticker, sector, industry FROM sector_listings)
+"""
+
+SECTOR_DIM_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY ticker) AS INTEGER) AS stock_id, ticker, sector, industry
+FROM ({_DISTINCT_SQL})
+WHERE ticker IS NOT NULL AND ticker <> '' AND n = 1 AND sector IS NOT NULL AND industry IS NOT NULL
+"""
+
+SECTOR_KEY_VIOLATIONS_SQL = f"""
+SELECT ticker, sector, industry, 'null_ticker' AS reason FROM ({_DISTINCT_SQL}) WHERE ticker IS NULL OR ticker = ''
+UNION ALL SELECT ticker, sector, industry, 'repeated_ticker' FROM ({_DISTINCT_SQL}) WHERE n > 1
+UNION ALL SELECT ticker, sector, industry, 'null_sector' FROM ({_DISTINCT_SQL}) WHERE sector IS NULL
+UNION ALL SELECT ticker, sector, industry, 'null_industry' FROM ({_DISTINCT_SQL}) WHERE industry IS NULL
+"""
+
+SECTOR_PERFORMANCE_SQL = f"""
+SELECT d.sector, count(*) AS trades_total, count(*) FILTER (WHERE e.profit_total > 0) AS trades_won,
+       {win_rate_sql("count(*) FILTER (WHERE e.profit_total > 0)", "count(*)")} AS win_rate,
+       CAST(sum(e.profit_total) AS BIGINT) AS sum_profit
+FROM ({ENRICHED_JOURNAL_SQL}) e LEFT JOIN ({SECTOR_DIM_SQL}) d ON e.ticker = d.ticker
+WHERE NOT e.position_open
+GROUP BY d.sector
+"""
+
+UNMATCHED_TICKERS_SQL = f"""
+SELECT j.ticker, count(*) AS trades FROM ({TYPED_JOURNAL_SQL}) j
+WHERE j.ticker IS NOT NULL AND j.ticker NOT IN (SELECT ticker FROM ({SECTOR_DIM_SQL}))
+GROUP BY j.ticker
+"""
