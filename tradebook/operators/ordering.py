@@ -3,7 +3,9 @@
 ``global_positions`` numbers rows 0..n-1 in a total order without moving every row to one
 partition: rows are range-partitioned and sorted, each partition numbers its rows locally, and
 a table with one count per partition (bounded by the partition count, so safe to broadcast)
-turns local numbers into global ones.
+turns local numbers into global ones. The locally numbered rows are checkpointed (a reliable
+checkpoint in the cluster's checkpoint folder) so that the counts and the numbers come from
+the same partitions even if Spark would otherwise plan or recompute the range shuffle twice.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradebook.session import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its lower 33 bits
 
 
@@ -26,7 +30,10 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "pos",
     local = (ordered_partitions(df, order, partitions)
              .withColumn("_mid", F.monotonically_increasing_id())
              .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
-             .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS)))
+             .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS))
+             .drop("_mid"))
+    shared_dir(df.sparkSession)
+    local = local.checkpoint(eager=True)
     counts = local.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_part",
@@ -34,4 +41,4 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "pos",
          - F.col("_n")).alias("_offset"))
     return (local.join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_offset") + F.col("_local"))
-            .drop("_mid", "_part", "_local", "_offset"))
+            .drop("_part", "_local", "_offset"))
