@@ -34,14 +34,28 @@ def _as_column(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _trimmed(col: Column | str) -> Column:
+    return F.trim(_as_column(col))
+
+
 def to_number(col: Column | str) -> Column:
-    """Cell text as an exact decimal: trimmed, exponents allowed, NULL when not a number."""
-    return F.trim(_as_column(col)).try_cast(_EXACT_NUMBER)
+    """Cell text as an exact decimal: trimmed, exponents allowed, NULL when not a number.
+
+    Blank cells, the most common kind, are answered without attempting a parse.
+    """
+    text = _trimmed(col)
+    return F.when(text != F.lit(""), text.try_cast(_EXACT_NUMBER))
 
 
 def to_int(col: Column | str) -> Column:
-    """Integer cell: truncates toward zero; NULL when not a number or outside the int range."""
-    return to_number(col).try_cast("int")
+    """Integer cell: truncates toward zero; NULL when not a number or outside the int range.
+
+    Blank cells are answered without parsing and plain integers take the direct integer
+    parse; only other text (fractions, exponents, junk) goes through the exact decimal.
+    """
+    text = _trimmed(col)
+    parsed = F.coalesce(text.try_cast("int"), text.try_cast(_EXACT_NUMBER).try_cast("int"))
+    return F.when(text != F.lit(""), parsed)
 
 
 def to_decimal(col: Column | str, precision: int = 8, scale: int = 4) -> Column:
@@ -49,7 +63,8 @@ def to_decimal(col: Column | str, precision: int = 8, scale: int = 4) -> Column:
 
     With the default decimal(8,4), values whose rounded magnitude reaches 10000 become NULL.
     """
-    return F.trim(_as_column(col)).try_cast(f"decimal({precision},{scale})")
+    text = _trimmed(col)
+    return F.when(text != F.lit(""), text.try_cast(f"decimal({precision},{scale})"))
 
 
 def serial_to_date(col: Column | str) -> Column:

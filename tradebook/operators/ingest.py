@@ -29,6 +29,20 @@ ROW_KEY = ("export_id", "row_index")
 TYPED_COLUMNS = frozenset(INT_COLUMNS + DECIMAL_COLUMNS + DATE_COLUMNS + (TIMESTAMP_COLUMN,))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the cluster has cores.
+
+    Typing cells is CPU-heavy; a few large files (or one file with one row group) would
+    otherwise be typed by a handful of tasks. Inputs that already have enough partitions,
+    as any large landing folder does, are left untouched, so this never adds a shuffle at
+    scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def data_rows(exports: DataFrame, rows: DataFrame, distinct: bool = True) -> DataFrame:
     """Sheet rows (``row_index >= 1``) of listed exports with ``exported_at`` attached.
 
@@ -37,7 +51,7 @@ def data_rows(exports: DataFrame, rows: DataFrame, distinct: bool = True) -> Dat
     can skip that shuffle.
     """
     listed = exports.select("export_id", "exported_at")
-    body = rows.where(F.col("row_index") >= 1).join(listed, "export_id", "inner")
+    body = spread(rows.where(F.col("row_index") >= 1)).join(listed, "export_id", "inner")
     if distinct:
         body = body.dropDuplicates(list(ROW_KEY))
     return body.select("export_id", "row_index", "exported_at", "cells")
