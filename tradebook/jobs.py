@@ -353,16 +353,16 @@ def view_drop(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {views.CURVE_VIEW}")
 
 
-# Exports merged into the stored journal per upsert batch by the ready-made job.
-UPSERT_BATCH_EXPORTS = 16
+# Number of batches the ready-made upsert job splits the landed exports into.
+UPSERT_BATCHES = 4
 
 
 def journal_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merges every landed export into a stored journal in landing-order batches."""
     base = run_dir(spark, "journal_upsert")
     exports, rows = read_landed(spark, root)
-    result = upsert.journal_upsert(spark, exports, rows, f"{base}/journal", UPSERT_BATCH_EXPORTS,
-                                   f"{base}/staging")
+    per_batch = max(1, -(-exports.count() // UPSERT_BATCHES))
+    result = upsert.journal_upsert(spark, exports, rows, f"{base}/journal", per_batch, f"{base}/staging")
     return result.journal
 
 
