@@ -132,3 +132,17 @@ def test_monthly_sums_equal_closed_profit(spark, odd):
     assert last.cumulative_profit == total
     counts = curves.running_win_counts(enriched).orderBy(F.col("sell_shares_date_3").desc_nulls_first()).first()
     assert counts.trades_total == enrich.closed(enriched).count()
+
+
+def test_sector_dimension_is_created_only_if_absent(spark, data_root, tmp_path):
+    from tradebook.operators import sectors
+    from tradebook.sources.tables import read_sector_listings
+
+    path = str(tmp_path / "dim")
+    first = sectors.sector_dim(read_sector_listings(spark, f"{data_root}/sf0.001/sector_listings.parquet"))
+    stored = sectors.save_dim(first, path)
+    assert stored.count() == first.count()
+    bigger = sectors.sector_dim(read_sector_listings(spark, f"{data_root}/sf0.1/sector_listings.parquet"))
+    assert sectors.save_dim(bigger, path).count() == first.count()
+    ids = [r.stock_id for r in stored.orderBy("stock_id").collect()]
+    assert ids == list(range(1, len(ids) + 1))

@@ -253,7 +253,8 @@ def holdings_over_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sector_dim(spark: SparkSession, root: str) -> DataFrame:
-    return _dim(spark, root)
+    """Builds the validated dimension and stores it (created only if absent)."""
+    return sectors.save_dim(_dim(spark, root), f"{run_dir(spark, 'sector_dim')}/stock_sectors")
 
 
 def sector_key_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -40,6 +40,15 @@ def sector_dim(listings: DataFrame) -> DataFrame:
     return ranked.select((F.col("_pos") + 1).cast("int").alias("stock_id"), *_LISTING)
 
 
+def save_dim(dim: DataFrame, path: str) -> DataFrame:
+    """Creates the dimension table at ``path`` only if it is absent; returns the stored table.
+
+    An existing dimension is kept as it is, so surrogate ids already handed out stay valid.
+    """
+    dim.write.mode("ignore").parquet(path)
+    return dim.sparkSession.read.parquet(path)
+
+
 def sector_key_violations(listings: DataFrame) -> DataFrame:
     """One row per distinct listing row and rule it breaks."""
     rows = _with_ticker_rows(distinct_listings(listings))
