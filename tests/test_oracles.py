@@ -21,7 +21,7 @@ BATCH = [
     "open_positions", "open_risk_by_ticker", "losses_beyond_stop", "win_rate_cumulative", "running_win_counts",
     "latest_trade_per_day", "win_rate_sma", "equity_curve", "max_drawdown", "win_loss_streaks",
     "holdings_over_time", "sector_dim", "sector_key_violations", "sector_performance", "unmatched_tickers",
-    "export_audit", "late_exports", "duplicate_payloads", "trade_version_history", "journal_as_of",
+    "sector_monthly_return", "export_audit", "late_exports", "duplicate_payloads", "trade_version_history", "journal_as_of",
     "journal_changes_since",
 ]
 

@@ -265,6 +265,10 @@ def sector_performance(spark: SparkSession, root: str) -> DataFrame:
     return sectors.sector_performance(_enriched(spark, root), _dim(spark, root))
 
 
+def sector_monthly_return(spark: SparkSession, root: str) -> DataFrame:
+    return sectors.sector_monthly_return(_enriched(spark, root), _dim(spark, root))
+
+
 def unmatched_tickers(spark: SparkSession, root: str) -> DataFrame:
     return sectors.unmatched_tickers(_journal(spark, root), _dim(spark, root))
 

@@ -101,7 +101,7 @@ def calendar_keys(journal: DataFrame) -> DataFrame:
 OPEN_SQL = "coalesce(sell_datetime = TIMESTAMP '1970-01-01 00:00:00', false)"
 _RISK_UNITS = "CAST((entry_price - initial_stop_loss) * 10000 AS HUGEINT)"
 _STOP_UNITS = "CAST(initial_stop_loss * 10000 AS HUGEINT)"
-_STOP_ADR_UNITS = "CAST(initial_stop_loss * adr_percent * 100000000 AS HUGEINT)"
+_STOP_ADR_UNITS = "(CAST(initial_stop_loss * 10000 AS HUGEINT) * CAST(adr_percent * 10000 AS HUGEINT))"
 STOP_DISTANCE_SQL = units_to_decimal_sql(rounded_units_sql(_RISK_UNITS, _STOP_UNITS, 3), 3, 18)
 SL_ADR_RATIO_SQL = units_to_decimal_sql(rounded_units_sql(f"{_RISK_UNITS} * 10000", _STOP_ADR_UNITS, 2), 2, 18)
 PURCHASE_SQL = "CAST(round(share_amount * entry_price) AS BIGINT)"

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradebook.functions.calendar import month_key
 from tradebook.functions.rates import is_win, win_rate, win_rate_sql
 from tradebook.operators.enrich import ENRICHED_JOURNAL_SQL, closed
 from tradebook.operators.ingest import TYPED_JOURNAL_SQL
@@ -80,6 +81,26 @@ def sector_performance(enriched: DataFrame, dim: DataFrame) -> DataFrame:
                           win_rate(F.col("trades_won"), F.col("trades_total")).alias("win_rate"), "sum_profit")
 
 
+def sector_monthly_return(enriched: DataFrame, dim: DataFrame) -> DataFrame:
+    """Closed-trade profit and win rate per sector and closing month.
+
+    Trades are aggregated per (ticker, month) before the join with the dimension, so the join
+    sees at most one row per ticker and month on the trade side.
+    """
+    per_ticker = (closed(enriched)
+                  .groupBy("ticker", month_key(F.col("sell_datetime")).alias("month_of_date"))
+                  .agg(F.count("*").alias("total"), F.count_if(is_win(F.col("profit_total"))).alias("won"),
+                       F.sum("profit_total").alias("profit"))).alias("t")
+    sectors = dim.select("ticker", "sector").alias("s")
+    joined = per_ticker.join(sectors, F.col("t.ticker") == F.col("s.ticker"), "left")
+    grouped = joined.groupBy(F.col("s.sector").alias("sector"), F.col("t.month_of_date").alias("month_of_date")).agg(
+        F.sum("t.total").cast("bigint").alias("trades_total"),
+        F.sum("t.won").cast("bigint").alias("trades_won"),
+        F.sum("t.profit").cast("bigint").alias("sum_profit"))
+    return grouped.select("sector", "month_of_date", "trades_total", "trades_won",
+                          win_rate(F.col("trades_won"), F.col("trades_total")).alias("win_rate"), "sum_profit")
+
+
 def unmatched_tickers(journal: DataFrame, dim: DataFrame) -> DataFrame:
     """Non-null journal tickers absent from the dimension, with their trade counts."""
     per_ticker = journal.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(F.count("*").alias("trades"))
@@ -115,6 +136,16 @@ WHERE NOT e.position_open
 GROUP BY d.sector
 """
 
+SECTOR_MONTHLY_RETURN_SQL = f"""
+SELECT d.sector, strftime(e.sell_datetime, '%Y-%m') AS month_of_date, count(*) AS trades_total,
+       count(*) FILTER (WHERE e.profit_total > 0) AS trades_won,
+       {win_rate_sql("count(*) FILTER (WHERE e.profit_total > 0)", "count(*)")} AS win_rate,
+       CAST(sum(e.profit_total) AS BIGINT) AS sum_profit
+FROM ({ENRICHED_JOURNAL_SQL}) e LEFT JOIN ({SECTOR_DIM_SQL}) d ON e.ticker = d.ticker
+WHERE NOT e.position_open
+GROUP BY 1, 2
+"""
+
 UNMATCHED_TICKERS_SQL = f"""
 SELECT j.ticker, count(*) AS trades FROM ({TYPED_JOURNAL_SQL}) j
 WHERE j.ticker IS NOT NULL AND j.ticker NOT IN (SELECT ticker FROM ({SECTOR_DIM_SQL}))
