@@ -4,8 +4,6 @@ import datetime as dt
 import random
 
 import oracle
-import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from tradebook import jobs

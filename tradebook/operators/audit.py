@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradebook.functions.casts import to_int
 from tradebook.functions.metrics import position_open
-from tradebook.operators.ingest import ROW_KEY, SHEET_SCAN_SQL, TYPED_ROWS_SQL, TYPED_JOURNAL_SQL, _int_sql, cell
+from tradebook.operators.ingest import ROW_KEY, TYPED_ROWS_SQL, int_cell_sql, cell
 from tradebook.operators.ordering import global_positions
 from tradebook.schema import RAW_COLUMNS, VERSION_KEY
 
@@ -185,7 +185,7 @@ a AS (SELECT export_id,
              bool_or(row_index = 0) AS has_header,
              count(*) FILTER (WHERE row_index >= 1 AND len(cells) < 35) AS short_rows,
              count(*) FILTER (WHERE row_index >= 1 AND len(cells) > 35) AS long_rows,
-             count(*) FILTER (WHERE row_index >= 1 AND {_int_sql('cells[1]')} IS NULL) AS bad_id_rows,
+             count(*) FILTER (WHERE row_index >= 1 AND {int_cell_sql('cells[1]')} IS NULL) AS bad_id_rows,
              CAST(sum(copies - 1) AS BIGINT) AS retry_copies
       FROM k GROUP BY export_id)
 SELECT e.export_id, e.exported_at, e.landed_at, coalesce(a.data_rows, 0) AS data_rows,

@@ -198,17 +198,17 @@ def _cell_sql(position: int) -> str:
     return f"cells[{position}]"
 
 
-def _int_sql(text: str) -> str:
+def int_cell_sql(text: str) -> str:
     return f"TRY_CAST(trunc(TRY_CAST(trim({text}) AS DECIMAL(38,28))) AS INTEGER)"
 
 
 def _typed_sql(name: str, text: str) -> str:
     if name in INT_COLUMNS:
-        return _int_sql(text)
+        return int_cell_sql(text)
     if name in DECIMAL_COLUMNS:
         return f"TRY_CAST(trim({text}) AS DECIMAL(8,4))"
     if name in DATE_COLUMNS:
-        days = _int_sql(text)
+        days = int_cell_sql(text)
         return f"(CASE WHEN {days} BETWEEN -693593 AND 2958465 THEN DATE '1899-12-30' + {days} END)"
     if name == TIMESTAMP_COLUMN:
         micros = (f"round(CAST(TRY_CAST(trim({text}) AS DECIMAL(38,28)) AS DECIMAL(25,15))"
@@ -248,11 +248,11 @@ SELECT export_id, row_index, exported_at, cells[1] AS trade_id_text,
        CASE WHEN len(list_filter(cells, lambda x: x IS NOT NULL AND x <> '')) = 0 THEN 'empty_row'
             ELSE 'bad_trade_id' END AS reason
 FROM ({SHEET_SCAN_SQL})
-WHERE {_int_sql('cells[1]')} IS NULL
+WHERE {int_cell_sql('cells[1]')} IS NULL
 """
 
 TRADE_ID_CONFLICTS_SQL = f"""
-WITH b AS (SELECT {_int_sql('trade_id')} AS tid, * FROM ({BIND_COLUMNS_SQL}) x
+WITH b AS (SELECT {int_cell_sql('trade_id')} AS tid, * FROM ({BIND_COLUMNS_SQL}) x
            JOIN (SELECT export_id AS e2, row_index AS r2, exported_at FROM ({SHEET_SCAN_SQL})) s
              ON x.export_id = s.e2 AND x.row_index = s.r2)
 SELECT tid AS trade_id, CAST(count(*) AS BIGINT) AS rows,

@@ -36,14 +36,21 @@ def _touched(changed: DataFrame, previous: DataFrame | None, key: Column, name:
     return touched.distinct()
 
 
-def _replace_keys(old: DataFrame | None, fresh: DataFrame, touched: DataFrame, name: str) -> DataFrame:
+def _on_touched(df: DataFrame, key: Column, touched: DataFrame, name: str, how: str) -> DataFrame:
     # Touched keys are bounded by the calendar, so the key table is broadcast.
     keys = F.broadcast(touched.withColumnRenamed(name, "_k"))
-    recomputed = fresh.join(keys, F.col(name).eqNullSafe(F.col("_k")), "left_semi")
+    return df.join(keys, key.eqNullSafe(F.col("_k")), how).drop("_k")
+
+
+def _replace_keys(old: DataFrame | None, recomputed: DataFrame, touched: DataFrame, name: str) -> DataFrame:
     if old is None:
         return recomputed
-    kept = old.join(keys, F.col(name).eqNullSafe(F.col("_k")), "left_anti")
-    return kept.unionByName(recomputed)
+    return _on_touched(old, F.col(name), touched, name, "left_anti").unionByName(recomputed)
+
+
+def _touched_trades(after: DataFrame, key: Column, touched: DataFrame, name: str) -> DataFrame:
+    """Enriched trades of the new journal whose report key was touched, before aggregating."""
+    return _on_touched(enrich.enrich(after.select(*KEPT_COLUMNS)), key, touched, name, "left_semi")
 
 
 class MonthlyReturnMaintainer:
@@ -56,8 +63,9 @@ class MonthlyReturnMaintainer:
         if store.committed_batches(spark, self.report_dir).where(F.col("batch_id") == batch_id).count():
             return
         changed, previous = changed_versions(before, after)
-        touched = _touched(changed, previous, cal.month_key(F.col("sell_datetime")), "month_of_date")
-        fresh = reports.monthly_return(enrich.enrich(after.select(*KEPT_COLUMNS)))
+        month = cal.month_key(F.col("sell_datetime"))
+        touched = _touched(changed, previous, month, "month_of_date")
+        fresh = reports.monthly_return(_touched_trades(after, month, touched, "month_of_date"))
         table = _replace_keys(store.read_snapshot(spark, self.report_dir), fresh, touched, "month_of_date")
         store.write_table(table, self.report_dir, batch_id=batch_id)
 
@@ -76,8 +84,9 @@ class WinRateCurveMaintainer:
         if store.committed_batches(spark, self.report_dir).where(F.col("batch_id") == batch_id).count():
             return
         changed, previous = changed_versions(before, after)
-        touched = _touched(changed, previous, F.col(curves.DAY), curves.DAY)
-        fresh = curves.daily_closes(enrich.enrich(after.select(*KEPT_COLUMNS)))
+        day = F.col(curves.DAY)
+        touched = _touched(changed, previous, day, curves.DAY)
+        fresh = curves.daily_closes(_touched_trades(after, day, touched, curves.DAY))
         table = _replace_keys(store.read_snapshot(spark, self.report_dir), fresh, touched, curves.DAY)
         store.write_table(table, self.report_dir, batch_id=batch_id)
 
