@@ -51,7 +51,7 @@ def data_rows(exports: DataFrame, rows: DataFrame, distinct: bool = True) -> Dat
     can skip that shuffle.
     """
     listed = exports.select("export_id", "exported_at")
-    body = spread(rows.where(F.col("row_index") >= 1)).join(listed, "export_id", "inner")
+    body = rows.where(F.col("row_index") >= 1).join(listed, "export_id", "inner")
     if distinct:
         body = body.dropDuplicates(list(ROW_KEY))
     return body.select("export_id", "row_index", "exported_at", "cells")
@@ -101,10 +101,15 @@ def typed_columns(source: callable = F.col) -> list[Column]:
 
 
 def typed_rows(scanned: DataFrame) -> DataFrame:
-    """Type the 22 kept cells of every data row, before choosing between versions."""
+    """Type the 22 kept cells of every data row, before choosing between versions.
+
+    Only the kept cells are extracted (as text) before typing, so that spreading a narrow
+    input moves 22 short strings per row rather than the whole cell array.
+    """
     positions = {name: i + 1 for i, name in enumerate(RAW_COLUMNS)}
-    return scanned.select("export_id", "row_index", "exported_at",
-                          *typed_columns(lambda name: cell(positions[name])))
+    texts = scanned.select("export_id", "row_index", "exported_at",
+                           *[cell(positions[name]).alias(name) for name in KEPT_COLUMNS])
+    return spread(texts).select("export_id", "row_index", "exported_at", *typed_columns())
 
 
 def newest_versions(typed: DataFrame, key: str = "trade_id", keep_version: bool = False) -> DataFrame:
