@@ -22,7 +22,7 @@ from tradebook.sources.tables import read_landed, read_sector_listings, read_she
 from tradebook.streaming import ingest as stream_ingest
 from tradebook.streaming import reports as stream_reports
 
-# Date parameters as published with the original reports.
+# Default dates of the review-backlog and holdings reports.
 REVIEW_START = _dt.date(2021, 11, 1)
 REVIEW_END = _dt.date(2021, 11, 30)
 HOLDINGS_AS_OF = _dt.date(2021, 11, 8)

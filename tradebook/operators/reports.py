@@ -62,8 +62,9 @@ def win_rate_by_weekday(enriched: DataFrame, closed_only: bool = False) -> DataF
     """Wins, trades and win rate per entry weekday, ordered by weekday number (NULL last).
 
     By default every trade is counted, open ones included, and a weekday is reported only
-    when its lowest-id trade is closed, as in the original journal view. With
-    ``closed_only`` only closed trades count and every weekday with one is reported.
+    when its lowest-id trade is closed: the rule of the published weekday view, kept so that
+    its numbers stay comparable over time. With ``closed_only`` only closed trades count and
+    every weekday with one is reported, as the win-rate definition says.
     """
     source = closed(enriched) if closed_only else enriched
     keyed = source.withColumn("day_of_week_num", cal.weekday_num(F.col("entry_date")))
