@@ -39,13 +39,11 @@ def read_rows_stream(spark: SparkSession, folder: str, file_glob: str | None = N
 def _snapshots_around(spark: SparkSession, table_dir: str, batch_id: int):
     """(journal before, journal after) the commit of ``batch_id``; None when not committed."""
     log = store.commits(spark, table_dir)
-    mine = log.where(F.col("batch_id") == batch_id).select("seq", "snapshot").collect()
+    mine = log.where(F.col("batch_id") == batch_id).collect()
     if not mine:
         return None
-    seq, after = mine[0]["seq"], mine[0]["snapshot"]
-    prior = log.where(F.col("seq") == seq - 1).select("snapshot").collect()
-    before = spark.read.parquet(prior[0]["snapshot"]) if prior else None
-    return before, spark.read.parquet(after)
+    prior = log.where(F.col("seq") == mine[0]["seq"] - 1).collect()
+    return store.snapshot_of(spark, prior[0] if prior else None), store.snapshot_of(spark, mine[0])
 
 
 def start_journal_stream(rows_stream: DataFrame, exports: DataFrame, table_dir: str, checkpoint_dir: str,
