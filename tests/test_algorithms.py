@@ -144,3 +144,13 @@ def test_sector_dimension_is_created_only_if_absent(spark, data_root, tmp_path):
     assert sectors.save_dim(bigger, path).count() == first.count()
     ids = [r.stock_id for r in stored.orderBy("stock_id").collect()]
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_key_violations_lists_each_broken_rule(spark):
+    from tradebook.operators.sectors import key_violations
+
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (2, None), (3, "d")], "trade_id int, ticker string")
+    got = sorted(((r.trade_id, r.ticker, r.reason) for r in key_violations(rows, "trade_id", ["ticker"]).collect()),
+                 key=repr)
+    assert got == sorted([(1, "a", "repeated_trade_id"), (1, "b", "repeated_trade_id"),
+                          (None, "c", "null_trade_id"), (2, None, "null_ticker")], key=repr)

@@ -50,16 +50,28 @@ def save_dim(dim: DataFrame, path: str) -> DataFrame:
     return dim.sparkSession.read.parquet(path)
 
 
+def key_violations(rows: DataFrame, key: str, not_null: list[str], blank_is_null: tuple[str, ...] = ()) -> DataFrame:
+    """One row per row of ``rows`` and key or not-null rule it breaks, with a ``reason``.
+
+    ``null_<column>`` marks a NULL (or, for columns in ``blank_is_null``, empty) value in
+    ``key`` or a ``not_null`` column; ``repeated_<key>`` marks a key value found in more than
+    one row. Rows are compared exactly. The repeat count is a window over the key, so each
+    key's rows meet in one task; use it on deduplicated, dimension-sized inputs.
+    """
+    def missing(column: str):
+        col = F.col(column)
+        return col.isNull() | (col == F.lit("")) if column in blank_is_null else col.isNull()
+
+    counted = rows.withColumn("_rows", F.count("*").over(Window.partitionBy(key)))
+    reasons = [F.when(missing(key), F.lit(f"null_{key}")), F.when(F.col("_rows") > 1, F.lit(f"repeated_{key}"))]
+    reasons += [F.when(missing(c), F.lit(f"null_{c}")) for c in not_null]
+    return (counted.select(*rows.columns, F.explode(F.array(*reasons)).alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
 def sector_key_violations(listings: DataFrame) -> DataFrame:
     """One row per distinct listing row and rule it breaks."""
-    rows = _with_ticker_rows(distinct_listings(listings))
-    reasons = F.array(
-        F.when(F.col("ticker").isNull() | (F.col("ticker") == F.lit("")), F.lit("null_ticker")),
-        F.when(F.col("_rows") > 1, F.lit("repeated_ticker")),
-        F.when(F.col("sector").isNull(), F.lit("null_sector")),
-        F.when(F.col("industry").isNull(), F.lit("null_industry")))
-    return (rows.select(*_LISTING, F.explode(reasons).alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return key_violations(distinct_listings(listings), "ticker", ["sector", "industry"], blank_is_null=("ticker",))
 
 
 def _closed_by_ticker(enriched: DataFrame) -> DataFrame:
