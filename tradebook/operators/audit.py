@@ -15,6 +15,7 @@ from tradebook.functions.metrics import position_open
 from tradebook.operators.ingest import ROW_KEY, TYPED_ROWS_SQL, int_cell_sql, cell
 from tradebook.operators.ordering import global_positions
 from tradebook.schema import RAW_COLUMNS, VERSION_KEY
+from tradebook.session import shared_dir
 
 _WIDTH = len(RAW_COLUMNS)
 
@@ -132,20 +133,28 @@ def _row_fingerprint(seed: str):
 def duplicate_payloads(exports: DataFrame, rows: DataFrame) -> DataFrame:
     """Exports whose payload repeats an export with a smaller id.
 
-    Exports are grouped by export time, row count and two order-free 64-bit row-hash sums;
-    each member is then verified row by row against the smallest id of its group, so a hash
-    collision can never report a false copy.
+    Exports are grouped by export time, row count and two order-free 64-bit row-hash sums in
+    one pass over the rows. Only the rows of exports in a group with more than one member are
+    then read again and checkpointed, and every candidate is verified row by row against the
+    smallest id of its group, so a hash collision can never report a false copy.
     """
-    stored = rows.join(exports.select("export_id", "exported_at"), "export_id").dropDuplicates(list(ROW_KEY))
-    prints = stored.groupBy("export_id", "exported_at").agg(
-        F.count("*").alias("rows"), F.sum(_row_fingerprint("a")).alias("h1"),
-        F.sum(_row_fingerprint("b")).alias("h2"))
-    groups = prints.groupBy("exported_at", "rows", "h1", "h2").agg(F.min("export_id").alias("duplicate_of"))
-    candidates = (prints.join(groups, ["exported_at", "rows", "h1", "h2"])
+    listed = exports.select("export_id", "exported_at")
+    distinct = rows.dropDuplicates(list(ROW_KEY))
+    prints = (distinct.groupBy("export_id")
+              .agg(F.count("*").alias("rows"), F.sum(_row_fingerprint("a")).alias("h1"),
+                   F.sum(_row_fingerprint("b")).alias("h2"))
+              .join(listed, "export_id"))
+    groups = prints.groupBy("exported_at", "rows", "h1", "h2").agg(
+        F.min("export_id").alias("duplicate_of"), F.count("*").alias("members"))
+    candidates = (prints.join(groups.where(F.col("members") > 1), ["exported_at", "rows", "h1", "h2"])
                   .where(F.col("export_id") > F.col("duplicate_of"))
                   .select("export_id", "duplicate_of", "exported_at", "rows"))
-    mine = stored.join(candidates.select("export_id", "duplicate_of"), "export_id").alias("m")
-    theirs = stored.select(F.col("export_id").alias("duplicate_of"), "row_index", "cells").alias("t")
+    involved = (candidates.select("export_id")
+                .unionByName(candidates.select(F.col("duplicate_of").alias("export_id"))).distinct())
+    shared_dir(rows.sparkSession)
+    subset = distinct.join(involved, "export_id", "left_semi").checkpoint(eager=True)
+    mine = subset.join(candidates.select("export_id", "duplicate_of"), "export_id").alias("m")
+    theirs = subset.select(F.col("export_id").alias("duplicate_of"), "row_index", "cells").alias("t")
     matched = (mine.join(theirs, (F.col("m.duplicate_of") == F.col("t.duplicate_of"))
                          & (F.col("m.row_index") == F.col("t.row_index"))
                          & F.col("m.cells").eqNullSafe(F.col("t.cells")))

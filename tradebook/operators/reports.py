@@ -18,6 +18,7 @@ from tradebook.functions.rates import RATIO_TERM_PLACES, is_win, mean_rounded, r
 from tradebook.functions.rates import rounded_units_sql, units_to_decimal_sql, win_rate_sql
 from tradebook.operators.enrich import ENRICHED_JOURNAL_SQL, closed, open_trades, with_calendar_keys
 from tradebook.operators.ingest import TYPED_JOURNAL_SQL
+from tradebook.session import shared_dir
 
 _DateLike = _dt.date | str
 
@@ -133,37 +134,52 @@ def missing_reviews_by_month(enriched: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("trades")))
 
 
+def _both_keys(keyed: DataFrame) -> Column:
+    """Each trade's weekday and closing-month group, as two (kind, key) entries."""
+    return F.inline(F.array(
+        F.struct(F.lit("weekday").alias("group_kind"), F.col("day_of_week_num").cast("string").alias("group_key")),
+        F.struct(F.lit("month").alias("group_kind"), F.col("month_of_date").alias("group_key"))))
+
+
 def group_totals(enriched: DataFrame) -> DataFrame:
     """Every trade with its closing month's profit and its entry weekday's win counts.
 
-    The two group tables have at most one row per calendar month and eight weekday rows, so
-    they are broadcast and joined null-safely; the journal itself is not shuffled.
+    The narrow per-trade keys are checkpointed once (a reliable checkpoint), so the journal is
+    built a single time; both group tables come out of one aggregation over them. Those tables
+    hold at most one row per calendar month and eight weekday rows, so they are broadcast and
+    joined back null-safely without shuffling the trades.
     """
-    keyed = with_calendar_keys(enriched)
-    months = keyed.groupBy("month_of_date").agg(F.sum("profit_total").cast("bigint").alias("sum_profit_per_month"))
-    days = keyed.groupBy("day_of_week_num").agg(
-        F.count_if(is_win(F.col("profit_total"))).alias("weekday_trades_won"),
-        F.count("*").alias("weekday_trades_total"))
-    m, d = months.alias("m"), days.alias("d")
-    return (keyed.alias("k")
-            .join(F.broadcast(m), F.col("k.month_of_date").eqNullSafe(F.col("m.month_of_date")), "left")
-            .join(F.broadcast(d), F.col("k.day_of_week_num").eqNullSafe(F.col("d.day_of_week_num")), "left")
-            .select("k.trade_id", "k.month_of_date", "m.sum_profit_per_month", "k.day_of_week_num",
-                    "d.weekday_trades_won", "d.weekday_trades_total"))
+    shared_dir(enriched.sparkSession)
+    keyed = (with_calendar_keys(enriched)
+             .select("trade_id", "month_of_date", "day_of_week_num", "profit_total")
+             .checkpoint(eager=True))
+    groups = (keyed.select(_both_keys(keyed), "profit_total")
+              .groupBy("group_kind", "group_key")
+              .agg(F.sum("profit_total").cast("bigint").alias("profit"),
+                   F.count_if(is_win(F.col("profit_total"))).alias("won"), F.count("*").alias("total")))
+    months = groups.where(F.col("group_kind") == "month").select(
+        F.col("group_key").alias("m_key"), F.col("profit").alias("sum_profit_per_month"))
+    days = groups.where(F.col("group_kind") == "weekday").select(
+        F.col("group_key").alias("d_key"), F.col("won").alias("weekday_trades_won"),
+        F.col("total").alias("weekday_trades_total"))
+    return (keyed
+            .join(F.broadcast(months), F.col("month_of_date").eqNullSafe(F.col("m_key")), "left")
+            .join(F.broadcast(days), F.col("day_of_week_num").cast("string").eqNullSafe(F.col("d_key")), "left")
+            .select("trade_id", "month_of_date", "sum_profit_per_month", "day_of_week_num",
+                    "weekday_trades_won", "weekday_trades_total"))
 
 
 def first_trade_per_group(enriched: DataFrame) -> DataFrame:
-    """Lowest-id trade of each entry weekday and each closing month, with its open flag."""
-    keyed = with_calendar_keys(enriched)
+    """Lowest-id trade of each entry weekday and each closing month, with its open flag.
 
-    def firsts(kind: str, key: Column) -> DataFrame:
-        return (keyed.groupBy(key.alias("group_key"))
-                .agg(F.min("trade_id").alias("trade_id"),
-                     F.min_by("position_open", "trade_id").alias("position_open"))
-                .select(F.lit(kind).alias("group_kind"), "group_key", "trade_id", "position_open"))
-
-    return firsts("weekday", F.col("day_of_week_num").cast("string")).unionByName(
-        firsts("month", F.col("month_of_date")))
+    Each trade contributes one row per grouping, so both groupings come out of one scan and
+    one aggregation.
+    """
+    keyed = with_calendar_keys(enriched)
+    return (keyed.select(_both_keys(keyed), "trade_id", "position_open")
+            .groupBy("group_kind", "group_key")
+            .agg(F.min("trade_id").alias("trade_id"), F.min_by("position_open", "trade_id").alias("position_open"))
+            .select("group_kind", "group_key", "trade_id", "position_open"))
 
 
 def outcome_summary(closed_trades: DataFrame, key: Column, name: str, with_mean_rr: bool = False) -> DataFrame:
