@@ -93,8 +93,8 @@ def test_approx_distinct_tickers_within_tolerance(spark, odd):
 
 def test_cell_profile_matches_a_row_by_row_count(spark, odd):
     scanned = jobs.sheet_scan(spark, odd)
-    bound = ingest.bind_columns(scanned).toPandas()
-    typed = ingest.typed_rows(scanned).toPandas()
+    bound = ingest.bind_columns(scanned).toPandas().sort_values(["export_id", "row_index"]).reset_index(drop=True)
+    typed = ingest.typed_rows(scanned).toPandas().sort_values(["export_id", "row_index"]).reset_index(drop=True)
     profile = {r.cell_position: r for r in ingest.cell_profile(scanned).collect()}
     assert sorted(profile) == list(range(1, 36))
     for i, name in enumerate(RAW_COLUMNS):
