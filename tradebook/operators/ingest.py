@@ -37,10 +37,12 @@ def spread(df: DataFrame) -> DataFrame:
     as any large landing folder does, are left untouched, so this never adds a shuffle at
     scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def data_rows(exports: DataFrame, rows: DataFrame, distinct: bool = True) -> DataFrame:
