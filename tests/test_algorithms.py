@@ -154,3 +154,11 @@ def test_key_violations_lists_each_broken_rule(spark):
                  key=repr)
     assert got == sorted([(1, "a", "repeated_trade_id"), (1, "b", "repeated_trade_id"),
                           (None, "c", "null_trade_id"), (2, None, "null_ticker")], key=repr)
+
+
+def test_comparing_two_journals_equals_the_single_pass_changes(spark, odd):
+    from tradebook.operators import history
+
+    exports, rows = read_landed(spark, odd)
+    two = history.journal_changes(history.journal_as_of(exports, rows), ingest.typed_journal(exports, rows))
+    assert oracle.rows_of(two) == oracle.rows_of(history.journal_changes_since(exports, rows))
