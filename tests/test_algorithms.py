@@ -162,3 +162,10 @@ def test_comparing_two_journals_equals_the_single_pass_changes(spark, odd):
     exports, rows = read_landed(spark, odd)
     two = history.journal_changes(history.journal_as_of(exports, rows), ingest.typed_journal(exports, rows))
     assert oracle.rows_of(two) == oracle.rows_of(history.journal_changes_since(exports, rows))
+
+
+def test_sized_conf_scales_partitions_with_input():
+    from tradebook.session import sized_conf
+
+    assert sized_conf(8, 10 * 1024 * 1024)["spark.sql.shuffle.partitions"] == "16"
+    assert sized_conf(8000, 100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (128 * 1024 ** 2))

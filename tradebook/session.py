@@ -19,6 +19,25 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per shuffle partition and per scan split; AQE coalesces smaller partitions.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def sized_conf(total_cores: int, input_bytes: int) -> dict[str, str]:
+    """Shuffle and scan settings for a cluster with ``total_cores`` reading ``input_bytes``.
+
+    Shuffle partitions start at about one per 128 MB of input (at least two per core), so
+    no reducer has to spill a partition many times its memory share; AQE then coalesces
+    partitions that turn out small and splits skewed ones.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+    }
+
+
 def builder(master: str | None = None, app_name: str = "tradebook") -> SparkSession.Builder:
     """A session builder carrying :data:`RECOMMENDED_CONF`."""
     b = SparkSession.builder.appName(app_name)
