@@ -3,7 +3,8 @@
 The flow is ``sheet_scan -> bind_columns -> prune_columns -> typed_rows -> typed_journal``.
 Every step is a narrow projection except two: removing landing retries (a shuffle on the
 row key) and choosing the newest version of each trade (a partial-then-final aggregation on
-``trade_id``, so no single task ever holds every version of a busy trade).
+``trade_id``, so no single task ever holds every version of a busy trade). Typing also
+spreads an input that arrives in fewer partitions than the cluster has cores.
 """
 
 from __future__ import annotations
