@@ -47,28 +47,40 @@ def export_audit(exports: DataFrame, rows: DataFrame) -> DataFrame:
                     lag.cast("bigint").alias("lag_seconds")))
 
 
+def _smaller_before(v: np.ndarray) -> np.ndarray:
+    """For each position k of distinct integers ``v``, how many earlier entries are smaller.
+
+    Bottom-up merge counting: at each level, every element of a right half counts the smaller
+    elements of its left half with one vectorised binary search over all blocks at once.
+    """
+    m = len(v)
+    counts = np.zeros(m, dtype=np.int64)
+    pos = np.arange(m, dtype=np.int64)
+    seg = v.astype(np.int64)
+    width = 1
+    while width < m:
+        block = pos // (2 * width)
+        right = (pos % (2 * width)) >= width
+        keys = block[~right] * m + seg[~right]
+        q_block = block[right]
+        counts[pos[right]] += np.searchsorted(keys, q_block * m + v[right]) - np.searchsorted(keys, q_block * m)
+        seg = np.sort(block * m + seg) - block * m
+        width *= 2
+    return counts
+
+
 def _later_and_lower(group: pd.DataFrame) -> pd.DataFrame:
     """For each point, how many points of the group have a larger x and a smaller y.
 
-    x and y are distinct integers; one sweep in descending x with a Fenwick tree over y ranks.
+    x and y are distinct integers: points are taken in descending x, and each counts the
+    earlier points with a smaller y rank.
     """
     x = group["x"].to_numpy()
     y = group["y"].to_numpy()
     order = np.argsort(-x, kind="stable")
-    ranks = np.searchsorted(np.sort(y), y) + 1
-    tree = np.zeros(len(y) + 1, dtype=np.int64)
-    counts = np.zeros(len(y), dtype=np.int64)
-    for i in order:
-        r = ranks[i] - 1
-        total = 0
-        while r > 0:
-            total += tree[r]
-            r -= r & -r
-        counts[i] = total
-        r = ranks[i]
-        while r <= len(y):
-            tree[r] += 1
-            r += r & -r
+    y_rank = np.argsort(np.argsort(y, kind="stable"), kind="stable")
+    counts = np.zeros(len(x), dtype=np.int64)
+    counts[order] = _smaller_before(y_rank[order])
     return pd.DataFrame({"export_id": group["export_id"].to_numpy(), "n": counts})
 
 
@@ -97,8 +109,9 @@ def late_exports(exports: DataFrame, block_rows: int | None = None) -> DataFrame
     ``F.landed_at < E.landed_at``. Ordering exports by ``(exported_at, landed_at, id)`` (x)
     and by ``(landed_at, exported_at, id)`` (y) turns this into counting points with a larger
     x and a smaller y, which is exact with ties. It is solved in blocks of positions: a coarse
-    grid of block counts plus exact counts inside x-blocks, y-blocks and cells, so no pair of
-    exports is ever materialised and every group is bounded by the block size. The default
+    grid of block counts plus exact counts inside x-blocks, y-blocks and cells (vectorised
+    merge counting in pandas), so no pair of exports is ever materialised and every group is
+    bounded by the block size. The default
     block of ``n ** (2/3)`` exports keeps the coarse grid (``(n / block) ** 2`` cells) no larger
     than one block.
     """
