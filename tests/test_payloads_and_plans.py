@@ -74,3 +74,10 @@ def test_curve_windows_run_over_daily_rows(spark, sf001):
 def test_distinct_rows_use_one_shuffle_on_the_row_key(spark, sf001):
     plan = _plan(jobs.sheet_scan(spark, sf001))
     assert "hashpartitioning(export_id" in plan
+
+
+def test_header_filter_reaches_the_scan(spark, sf001):
+    scan = [line for line in _plan(jobs.typed_journal(spark, sf001)).splitlines() if "journal_rows" in line][0]
+    assert "GreaterThanOrEqual(row_index,1)" in scan
+    exports_scan = [line for line in _plan(jobs.journal_as_of(spark, sf001)).splitlines() if "sheet_exports" in line][0]
+    assert "LessThanOrEqual(exported_at" in exports_scan
