@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradebook.llm import exact_dedup, mixing, near_dedup, packing, toxicity
+from tradebook.llm import exact_dedup, mixing, near_dedup, packing, quality, sharding, toxicity, urls, warc
 from tradebook.llm.text import read_table
 from tradebook.llm.tokens import tokenizer_file
+from tradebook.session import run_dir
 
 # Curated sources get a fixed share of the tokens, and English about half of each domain.
 SOURCE_MIX = mixing.Mix(
@@ -42,3 +43,23 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document."""
     return toxicity.toxicity_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The shard and slot of every document on 24 equal shards, and its place with one more."""
+    return sharding.sharded_documents(read_table(spark, root, "documents"), sharding.even_tree())
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as read back from the archives that this run writes."""
+    return warc.read_archives(warc.write_archives(read_table(spark, root, "pages"), run_dir(spark, "archives")))
+
+
+def judged_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics and the quality verdict of every document."""
+    return quality.judged_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """The verdict on the url of every page."""
+    return urls.judged_urls(read_table(spark, root, "pages"))
