@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradebook.llm.text import encoded
-from tradebook.llm.tokens import ID_BYTES, WordTokens
+from tradebook.llm.tokens import ID_BYTES, word_tokens
 from tradebook.operators.ordering import global_positions
 from tradebook.session import shared_dir
 
@@ -138,7 +138,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     than ``capacity`` are cut."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end, step = WordTokens(tokenizer), END_ID.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
+        words, end, step = word_tokens(tokenizer), END_ID.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), encoded(batch.column("text"))):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Words remembered by one task before it starts afresh; bounds memory, not results.
+# Words remembered by one task; bounds memory, not results.
 REMEMBERED_WORDS = 200_000
 
 
@@ -40,9 +40,9 @@ class WordCodes(dict):
     """A 64-bit code for every word, the same in every process."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        code = self[word] = xxhash.xxh3_64_intdigest(word)
+        code = xxhash.xxh3_64_intdigest(word)
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = code
         return code
 
     def of(self, words: list[bytes]) -> np.ndarray:

@@ -1,21 +1,24 @@
-"""Token ids of whole texts, one tokenizer call for each new word.
+"""Token ids of whole texts, one tokenizer call for each new piece of a word.
 
-The word tokenizer drops white space and never joins characters across it, so the ids of a text
-are those of its words in turn. Tasks remember the ids of words; texts repeat most of theirs.
+The word tokenizer drops white space, splits letters from everything else and lower-cases, so the
+ids of a text are those of its pieces in turn. Processes remember the ids of pieces; most repeat.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import struct
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tradebook.llm.text import REMEMBERED_WORDS, whole_text
+from tradebook.llm.text import whole_text
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 ID_BYTES = 4
@@ -26,30 +29,78 @@ def tokenizer_file(name: str = WORD_TOKENIZER, folder: str | None = None) -> str
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+# Words and pieces remembered by a process; bounds memory, not results.
+REMEMBERED = {"words": 600_000, "pieces": 600_000}
+# Letters, or a run of anything else. A run that ends in an apostrophe may begin a contraction, which
+# the tokenizer keeps together, so it takes the rest of the word along.
+_PIECES = re.compile(r"[^\W\d_]+|(?:[\W\d_])+(?:(?<=').+)?", re.DOTALL)
+
+
+class _Letters(dict):
+    """How the tokenizer's model spells each letter."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.spell = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, letter: str) -> str:
+        found = self[letter] = self.spell(letter)[0][0]
+        return found
+
+
+class _PieceTokens(dict):
+    """Token ids of each piece of a word as little-endian unsigned 32-bit numbers."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, _Letters(tokenizer)
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece.isalpha() and piece.islower():  # nothing to normalise or split
+            spelt = piece if piece.isascii() else "".join(map(self.letters.__getitem__, piece))
+            ids = [token.id for token in self.model.tokenize(spelt)]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < REMEMBERED["pieces"]:
+            self[piece] = found
+        return found
+
+
 class WordTokens(dict):
     """Token ids of each word as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, path: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+        self.pieces = _PieceTokens(Tokenizer.from_file(path))
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        found = self[word] = np.array(ids, "<u4").tobytes()
+        plain = word.decode()
+        if "<|" in plain or not unicodedata.is_normalized("NFC", plain):
+            found = self.pieces[plain]  # special tokens and accents reach across pieces
+        else:
+            found = b"".join(map(self.pieces.__getitem__, _PIECES.findall(word.lower().decode())))
+        if len(self) < REMEMBERED["words"]:
+            self[word] = found
         return found
 
     def ids(self, text: bytes) -> bytes:
+        """The ids of a text in UTF-8."""
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=2)
+def word_tokens(path: str) -> WordTokens:
+    """The one :class:`WordTokens` of a process for the tokenizer at ``path``."""
+    return WordTokens(path)
+
+
 def token_count(text: Column, path: str) -> Column:
     """Number of tokens of a text; NULL counts as empty."""
 
     @F.pandas_udf("long")
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordTokens(path)
+        words = word_tokens(path)
         for batch in texts:
             yield pd.Series([len(words.ids(t.encode())) // ID_BYTES for t in batch], dtype="int64")
 

@@ -47,10 +47,10 @@ class _Slots(dict):
     endings never seen in training still count."""
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
         parts = {word, f"{word[:4]}-", f"{word[:5]}-"}
-        slots = self[word] = tuple(xxhash.xxh3_64_intdigest(part) % FEATURES for part in parts)
+        slots = tuple(xxhash.xxh3_64_intdigest(part) % FEATURES for part in parts)
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = slots
         return slots
 
 
