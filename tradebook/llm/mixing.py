@@ -97,8 +97,8 @@ def leaf_limits(counted: DataFrame, mix: Mix) -> DataFrame:
     tokens = {tuple(r[:3]): r[3] or 0 for r in counted.groupBy(*LEVELS).agg(F.sum("tokens")).collect()}
     there = sum(tokens.values())
     budgets = leaf_budgets(tokens, mix, mix.budget * there if mix.budget <= 1 else mix.budget)
-    plan = [(*leaf, int(budgets[leaf] // count) if count else 1, float(budgets[leaf] % count) if count else 0.0)
-            for leaf, count in tokens.items()]
+    whole = {leaf: int((budgets[leaf] + 1e-3) // count) if count else 0 for leaf, count in tokens.items()}
+    plan = [(*leaf, whole[leaf], max(0.0, budgets[leaf] - whole[leaf] * count)) for leaf, count in tokens.items()]
     leaves = spark.createDataFrame(plan, "domain string, lang string, source string, whole int, rest double")
     drawn = (counted.join(F.broadcast(leaves), list(LEVELS)).withColumn("at", _draw(mix, F.col("whole")))
              .withColumn("bin", F.floor(F.col("at") * DRAW_BINS)))
@@ -120,7 +120,7 @@ def _counted(docs: DataFrame, mix: Mix, tokenizer: str) -> DataFrame:
 def _epochs(mix: Mix, whole: Column, cut: Column) -> Column:
     """Numbers of the epochs that a document takes part in."""
     last = whole - (_draw(mix, whole) >= cut).cast("int")
-    return F.filter(F.sequence(F.lit(0), F.lit(mix.epochs)), lambda epoch: epoch <= last)
+    return F.filter(F.sequence(F.lit(0), F.lit(mix.epochs - 1)), lambda epoch: epoch <= last)
 
 
 def mixed_documents(docs: DataFrame, mix: Mix, tokenizer: str) -> DataFrame:
