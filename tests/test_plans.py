@@ -1,16 +1,19 @@
 """Full refresh, resumable batched upserts and streaming ingestion against the batch journal."""
 
+import datetime
 import glob
 import os
 import shutil
 
 import oracle
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tradebook import jobs
 from tradebook.operators import curves, enrich, ingest, reports
 from tradebook.plans import refresh, upsert
+from tradebook.schema import JOURNAL_ROWS_SCHEMA, SHEET_EXPORTS_SCHEMA
 from tradebook.sources import store, views
 from tradebook.sources.tables import read_landed
 from tradebook.streaming import ingest as stream_ingest
@@ -95,3 +98,71 @@ def test_stream_restart_and_repeats_end_at_the_batch_reports(spark, data_root, t
     enriched = enrich.enrich(expected)
     assert oracle.rows_of(monthly.result(spark)) == oracle.rows_of(reports.monthly_return(enriched))
     assert oracle.rows_of(curve.result(spark)) == oracle.rows_of(curves.win_rate_cumulative(enriched))
+
+
+def _journal_rows(spark, trades):
+    """Made-up sheet rows: (export, row, trade id) with a ticker and nothing else; row 0 is a header."""
+    cells = [(e, r, ["id"] if r == 0 else [str(t), None, "ABC"]) for e, r, t in trades]
+    return spark.createDataFrame(cells, JOURNAL_ROWS_SCHEMA)
+
+
+def _exports(spark, ids):
+    at = datetime.datetime(2021, 1, 1)
+    made = [(i, "key", "A1", "ROWS", at + datetime.timedelta(days=i), at, f"f{i}") for i in ids]
+    return spark.createDataFrame(made, SHEET_EXPORTS_SCHEMA)
+
+
+def test_rows_wait_for_their_export(spark, tmp_path):
+    landing, table, ckpt = (str(tmp_path / name) for name in ("rows", "journal", "ckpt"))
+    listed = [_exports(spark, [1])]
+
+    def ingest_now():
+        stream = stream_ingest.read_rows_stream(spark, landing)
+        return {r.trade_id for r in stream_ingest.ingest_available(stream, lambda: listed[0], table, ckpt).collect()}
+
+    _journal_rows(spark, [(1, 0, None)]).write.parquet(landing)  # a header alone
+    assert ingest_now() == set()
+    _journal_rows(spark, [(1, 1, 10), (2, 1, 20)]).write.mode("append").parquet(landing)
+    assert ingest_now() == {10}
+    listed[0] = _exports(spark, [1, 2])
+    assert ingest_now() == {10, 20}
+    _journal_rows(spark, [(2, 2, 30)]).write.mode("append").parquet(landing)
+    assert ingest_now() == {10, 20, 30}
+
+
+def test_stream_restarts_after_a_stop_inside_a_batch(spark, tmp_path, monkeypatch):
+    landing, table, ckpt = (str(tmp_path / name) for name in ("rows", "journal", "ckpt"))
+    _journal_rows(spark, [(1, 1, 10), (1, 2, "bad")]).coalesce(1).write.parquet(landing)
+    exports = _exports(spark, [1])
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "merge_journal", stop)  # the quarantine is written by then
+        with pytest.raises(StreamingQueryException):
+            stream_ingest.ingest_available(stream_ingest.read_rows_stream(spark, landing), exports, table, ckpt)
+    journal = stream_ingest.ingest_available(stream_ingest.read_rows_stream(spark, landing), exports, table, ckpt)
+    assert [r.trade_id for r in journal.collect()] == [10]
+    assert spark.read.parquet(store.latest_commit(spark, table)["quarantine"]).count() == 1
+
+
+def test_streaming_job_reads_a_table_stored_as_a_folder(spark, data_root, tmp_path):
+    for table in (*read_landed(spark, f"{data_root}/sf0.001"),):
+        name = "journal_rows" if "cells" in table.columns else "sheet_exports"
+        table.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = oracle.rows_of(jobs.typed_journal(spark, str(tmp_path)))
+    assert oracle.rows_of(jobs.streaming_journal_ingest(spark, str(tmp_path))) == expected
+
+
+def test_upsert_and_refresh_without_usable_trades(spark, tmp_path):
+    exports = _exports(spark, [1, 2, 3, 4])
+    rows = _journal_rows(spark, [(1, 0, None), (2, 1, 20), (3, 0, None), (3, 1, "none")])
+    done = upsert.journal_upsert(spark, exports, rows, f"{tmp_path}/journal", 1, f"{tmp_path}/staging")
+    assert done.batches == 4 and [r.trade_id for r in done.journal.collect()] == [20]
+    none = refresh.full_refresh(spark, exports, rows.where("export_id <> 2"), f"{tmp_path}/empty", f"{tmp_path}/out")
+    assert none.journal.count() == 0
+
+
+def test_buckets_grow_with_the_rows(spark):
+    assert store.buckets_for(spark.range(10)) < store.buckets_for(spark.range(40 * store.ROWS_PER_BUCKET))

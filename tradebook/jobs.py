@@ -37,6 +37,15 @@ def _enriched(spark: SparkSession, root: str) -> DataFrame:
     return enrich.enrich(_journal(spark, root))
 
 
+def _trades(spark: SparkSession, root: str) -> DataFrame:
+    """The journal without chart notes, which reports don't read and which can be very long."""
+    return ingest.typed_journal(*read_landed(spark, root), without=("setup_chart",))
+
+
+def _metrics(spark: SparkSession, root: str) -> DataFrame:
+    return enrich.enrich(_trades(spark, root))
+
+
 def _scanned(spark: SparkSession, root: str) -> DataFrame:
     return ingest.sheet_scan(*read_landed(spark, root))
 
@@ -69,7 +78,7 @@ def typed_journal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.row_quarantine(_scanned(spark, root))
+    return ingest.row_quarantine(ingest.data_rows(*read_landed(spark, root), distinct=False))
 
 
 def trade_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -88,31 +97,31 @@ def enriched_journal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def position_size(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.position_size(_journal(spark, root))
+    return enrich.position_size(_trades(spark, root))
 
 
 def stop_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.stop_metrics(_journal(spark, root))
+    return enrich.stop_metrics(_trades(spark, root))
 
 
 def position_status(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.position_status(_journal(spark, root))
+    return enrich.position_status(_trades(spark, root))
 
 
 def cap_groups(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.cap_groups(_journal(spark, root))
+    return enrich.cap_groups(_trades(spark, root))
 
 
 def leg_profits(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.leg_profits(_journal(spark, root))
+    return enrich.leg_profits(_trades(spark, root))
 
 
 def trade_returns(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.trade_returns(_enriched(spark, root))
+    return enrich.trade_returns(_metrics(spark, root))
 
 
 def calendar_keys(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.calendar_keys(_journal(spark, root))
+    return enrich.calendar_keys(_trades(spark, root))
 
 
 def closed_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -127,126 +136,126 @@ def missing_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_return(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_return(_enriched(spark, root))
+    return reports.monthly_return(_metrics(spark, root))
 
 
 def win_rate_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return reports.win_rate_by_weekday(_enriched(spark, root))
+    return reports.win_rate_by_weekday(_metrics(spark, root))
 
 
 def win_rate_by_weekday_closed(spark: SparkSession, root: str) -> DataFrame:
-    return reports.win_rate_by_weekday(_enriched(spark, root), closed_only=True)
+    return reports.win_rate_by_weekday(_metrics(spark, root), closed_only=True)
 
 
 def price_band_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.price_band_summary(_enriched(spark, root))
+    return reports.price_band_summary(_metrics(spark, root))
 
 
 def holdings_at_date(spark: SparkSession, root: str) -> DataFrame:
-    return reports.holdings_at(_journal(spark, root), HOLDINGS_AS_OF)
+    return reports.holdings_at(_trades(spark, root), HOLDINGS_AS_OF)
 
 
 def distinct_holdings_at_date(spark: SparkSession, root: str) -> DataFrame:
-    return reports.distinct_holdings_at(_journal(spark, root), HOLDINGS_AS_OF)
+    return reports.distinct_holdings_at(_trades(spark, root), HOLDINGS_AS_OF)
 
 
 def group_totals(spark: SparkSession, root: str) -> DataFrame:
-    return reports.group_totals(_enriched(spark, root))
+    return reports.group_totals(_metrics(spark, root))
 
 
 def first_trade_per_group(spark: SparkSession, root: str) -> DataFrame:
-    return reports.first_trade_per_group(_enriched(spark, root))
+    return reports.first_trade_per_group(_metrics(spark, root))
 
 
 def missing_reviews_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return reports.missing_reviews_by_month(_enriched(spark, root))
+    return reports.missing_reviews_by_month(_metrics(spark, root))
 
 
 def ticker_performance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.ticker_performance(_enriched(spark, root))
+    return reports.ticker_performance(_metrics(spark, root))
 
 
 def cap_group_performance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.cap_group_performance(_enriched(spark, root))
+    return reports.cap_group_performance(_metrics(spark, root))
 
 
 def setup_rating_performance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.setup_rating_performance(_enriched(spark, root))
+    return reports.setup_rating_performance(_metrics(spark, root))
 
 
 def yearly_return(spark: SparkSession, root: str) -> DataFrame:
-    return reports.yearly_return(_enriched(spark, root))
+    return reports.yearly_return(_metrics(spark, root))
 
 
 def win_rate_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return reports.win_rate_monthly(_enriched(spark, root))
+    return reports.win_rate_monthly(_metrics(spark, root))
 
 
 def monthly_return_by_cap_group(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_return_by_cap_group(_enriched(spark, root))
+    return reports.monthly_return_by_cap_group(_metrics(spark, root))
 
 
 def realised_profit_by_leg_month(spark: SparkSession, root: str) -> DataFrame:
-    return reports.realised_profit_by_leg_month(_enriched(spark, root))
+    return reports.realised_profit_by_leg_month(_metrics(spark, root))
 
 
 def risk_reward_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return reports.risk_reward_quantiles(_enriched(spark, root))
+    return reports.risk_reward_quantiles(_metrics(spark, root))
 
 
 def approx_distinct_tickers_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_distinct_tickers_monthly(_journal(spark, root))
+    return reports.approx_distinct_tickers_monthly(_trades(spark, root))
 
 
 def holding_period_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.holding_period_summary(_enriched(spark, root))
+    return reports.holding_period_summary(_metrics(spark, root))
 
 
 def open_positions(spark: SparkSession, root: str) -> DataFrame:
-    return reports.open_positions(_enriched(spark, root))
+    return reports.open_positions(_metrics(spark, root))
 
 
 def open_risk_by_ticker(spark: SparkSession, root: str) -> DataFrame:
-    return reports.open_risk_by_ticker(_enriched(spark, root))
+    return reports.open_risk_by_ticker(_metrics(spark, root))
 
 
 def losses_beyond_stop(spark: SparkSession, root: str) -> DataFrame:
-    return reports.losses_beyond_stop(_enriched(spark, root))
+    return reports.losses_beyond_stop(_metrics(spark, root))
 
 
 # Curves
 
 
 def win_rate_cumulative(spark: SparkSession, root: str) -> DataFrame:
-    return curves.win_rate_cumulative(_enriched(spark, root))
+    return curves.win_rate_cumulative(_metrics(spark, root))
 
 
 def running_win_counts(spark: SparkSession, root: str) -> DataFrame:
-    return curves.running_win_counts(_enriched(spark, root))
+    return curves.running_win_counts(_metrics(spark, root))
 
 
 def latest_trade_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return curves.latest_trade_per_day(_enriched(spark, root))
+    return curves.latest_trade_per_day(_metrics(spark, root))
 
 
 def win_rate_sma(spark: SparkSession, root: str) -> DataFrame:
-    return curves.win_rate_sma(_enriched(spark, root))
+    return curves.win_rate_sma(_metrics(spark, root))
 
 
 def equity_curve(spark: SparkSession, root: str) -> DataFrame:
-    return curves.equity_curve(_enriched(spark, root))
+    return curves.equity_curve(_metrics(spark, root))
 
 
 def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
-    return curves.max_drawdown(_enriched(spark, root))
+    return curves.max_drawdown(_metrics(spark, root))
 
 
 def win_loss_streaks(spark: SparkSession, root: str) -> DataFrame:
-    return curves.win_loss_streaks(_enriched(spark, root))
+    return curves.win_loss_streaks(_metrics(spark, root))
 
 
 def holdings_over_time(spark: SparkSession, root: str) -> DataFrame:
-    return curves.holdings_over_time(_journal(spark, root))
+    return curves.holdings_over_time(_trades(spark, root))
 
 
 # Sectors
@@ -262,15 +271,15 @@ def sector_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sector_performance(spark: SparkSession, root: str) -> DataFrame:
-    return sectors.sector_performance(_enriched(spark, root), _dim(spark, root))
+    return sectors.sector_performance(_metrics(spark, root), _dim(spark, root))
 
 
 def sector_monthly_return(spark: SparkSession, root: str) -> DataFrame:
-    return sectors.sector_monthly_return(_enriched(spark, root), _dim(spark, root))
+    return sectors.sector_monthly_return(_metrics(spark, root), _dim(spark, root))
 
 
 def unmatched_tickers(spark: SparkSession, root: str) -> DataFrame:
-    return sectors.unmatched_tickers(_journal(spark, root), _dim(spark, root))
+    return sectors.unmatched_tickers(_trades(spark, root), _dim(spark, root))
 
 
 # Audits and history
@@ -334,8 +343,9 @@ _CURVE_COLUMNS = ("trade_id", "sell_shares_date_3", "sell_datetime", "trades_won
 def sorted_export(spark: SparkSession, root: str) -> DataFrame:
     """Writes the enriched journal, monthly return and curve exports sorted by their first
     column; returns the curve read back in part-file order with its position."""
-    enriched = _enriched(spark, root)
     base = run_dir(spark, "sorted_export")
+    _journal(spark, root).write.parquet(f"{base}/stored")
+    enriched = enrich.enrich(spark.read.parquet(f"{base}/stored"))
     csv.export_sorted(enriched, f"{base}/enriched_journal")
     csv.export_sorted(reports.monthly_return(enriched), f"{base}/monthly_return")
     curve = curves.win_rate_cumulative(enriched)
@@ -358,23 +368,26 @@ def view_drop(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {views.CURVE_VIEW}")
 
 
-# Number of batches the ready-made upsert job splits the landed exports into.
-UPSERT_BATCHES = 4
+# Sheet rows that one batch of the ready-made upsert job merges, on average.
+UPSERT_BATCH_ROWS = 20_000_000
 
 
 def journal_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merges every landed export into a stored journal in landing-order batches."""
     base = run_dir(spark, "journal_upsert")
     exports, rows = read_landed(spark, root)
-    per_batch = max(1, -(-exports.count() // UPSERT_BATCHES))
+    per_batch = max(1, exports.count() * UPSERT_BATCH_ROWS // max(1, rows.count()))
     result = upsert.journal_upsert(spark, exports, rows, f"{base}/journal", per_batch, f"{base}/staging")
     return result.journal
 
 
 def _stream(spark: SparkSession, root: str, base: str, hooks=None) -> DataFrame:
-    rows = stream_ingest.read_rows_stream(spark, root, "journal_rows.parquet")
-    exports = read_sheet_exports(spark, table_path(root, "sheet_exports"))
-    return stream_ingest.ingest_available(rows, exports, f"{base}/journal", f"{base}/checkpoint", hooks)
+    # A file stream needs a pattern or a folder; this pattern finds the table stored as either.
+    rows = stream_ingest.read_rows_stream(spark, table_path(root, "journal_rows")[:-1] + "[t]")
+    buckets = store.buckets_for(read_landed(spark, root)[1])
+    return stream_ingest.ingest_available(
+        rows, lambda: read_sheet_exports(spark, table_path(root, "sheet_exports")), f"{base}/journal",
+        f"{base}/checkpoint", hooks, buckets)
 
 
 def streaming_journal_ingest(spark: SparkSession, root: str) -> DataFrame:

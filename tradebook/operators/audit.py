@@ -22,16 +22,17 @@ _WIDTH = len(RAW_COLUMNS)
 
 def export_audit(exports: DataFrame, rows: DataFrame) -> DataFrame:
     """One row per listed export: data rows, header, short and long rows, bad ids, retries, lag."""
-    per_key = (rows.groupBy(*ROW_KEY)
-               .agg(F.count("*").alias("copies"), F.first("cells").alias("cells")))
+    facts = rows.select(*ROW_KEY, F.size("cells").alias("size"), to_int(cell(1)).isNull().alias("bad_id"))
+    per_key = facts.groupBy(*ROW_KEY).agg(F.count("*").alias("copies"), F.max("size").alias("size"),
+                                          F.bool_or("bad_id").alias("bad_id"))
     data = F.col("row_index") >= 1
-    size = F.size("cells")
+    size = F.col("size")
     per_export = per_key.groupBy("export_id").agg(
         F.count_if(data).alias("data_rows"),
         F.max(F.col("row_index") == 0).alias("has_header"),
         F.count_if(data & (size < _WIDTH)).alias("short_rows"),
         F.count_if(data & (size > _WIDTH)).alias("long_rows"),
-        F.count_if(data & to_int(cell(1)).isNull()).alias("bad_id_rows"),
+        F.count_if(data & F.col("bad_id")).alias("bad_id_rows"),
         F.sum(F.col("copies") - 1).alias("retry_copies"))
     zero = F.lit(0).cast("bigint")
     lag = F.timestamp_diff("SECOND", F.col("exported_at"), F.col("landed_at"))

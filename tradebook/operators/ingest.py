@@ -3,8 +3,7 @@
 The flow is ``sheet_scan -> bind_columns -> prune_columns -> typed_rows -> typed_journal``.
 Every step is a narrow projection except two: removing landing retries (a shuffle on the
 row key) and choosing the newest version of each trade (a partial-then-final aggregation on
-``trade_id``, so no single task ever holds every version of a busy trade). Typing also
-spreads an input that arrives in fewer partitions than the cluster has cores.
+``trade_id``, so no single task ever holds every version of a busy trade).
 """
 
 from __future__ import annotations
@@ -30,22 +29,6 @@ ROW_KEY = ("export_id", "row_index")
 TYPED_COLUMNS = frozenset(INT_COLUMNS + DECIMAL_COLUMNS + DATE_COLUMNS + (TIMESTAMP_COLUMN,))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a scan that yields fewer partitions than the cluster has cores.
-
-    Typing cells is CPU-heavy; a few large files (or one file with one row group) would
-    otherwise be typed by a handful of tasks. Inputs that already have enough partitions,
-    as any large landing folder does, are left untouched, so this never adds a shuffle at
-    scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without the RDD API (Spark Connect) keep the scan as it is
-        return df
-    return df.repartition(cores) if partitions < cores else df
-
-
 def data_rows(exports: DataFrame, rows: DataFrame, distinct: bool = True) -> DataFrame:
     """Sheet rows (``row_index >= 1``) of listed exports with ``exported_at`` attached.
 
@@ -56,7 +39,8 @@ def data_rows(exports: DataFrame, rows: DataFrame, distinct: bool = True) -> Dat
     listed = exports.select("export_id", "exported_at")
     body = rows.where(F.col("row_index") >= 1).join(listed, "export_id", "inner")
     if distinct:
-        body = body.dropDuplicates(list(ROW_KEY))
+        # An exchange of its own leaves the join free to split an export with very many rows.
+        body = body.repartition(*ROW_KEY).dropDuplicates(list(ROW_KEY))
     return body.select("export_id", "row_index", "exported_at", "cells")
 
 
@@ -104,15 +88,11 @@ def typed_columns(source: callable = F.col) -> list[Column]:
 
 
 def typed_rows(scanned: DataFrame) -> DataFrame:
-    """Type the 22 kept cells of every data row, before choosing between versions.
-
-    Only the kept cells are extracted (as text) before typing, so that spreading a narrow
-    input moves 22 short strings per row rather than the whole cell array.
-    """
+    """Type the 22 kept cells of every data row, before choosing between versions."""
     positions = {name: i + 1 for i, name in enumerate(RAW_COLUMNS)}
     texts = scanned.select("export_id", "row_index", "exported_at",
                            *[cell(positions[name]).alias(name) for name in KEPT_COLUMNS])
-    return spread(texts).select("export_id", "row_index", "exported_at", *typed_columns())
+    return texts.select("export_id", "row_index", "exported_at", *typed_columns())
 
 
 def newest_versions(typed: DataFrame, key: str = "trade_id", keep_version: bool = False) -> DataFrame:
@@ -135,18 +115,37 @@ def newest_versions(typed: DataFrame, key: str = "trade_id", keep_version: bool
     return winners.select(*cols, "_version") if keep_version else winners.select(*cols)
 
 
-def typed_journal(exports: DataFrame, rows: DataFrame) -> DataFrame:
+def current_trades(body: DataFrame, keep_version: bool = False, without: tuple[str, ...] = ()) -> DataFrame:
+    """The newest version of each trade among data rows, typed.
+
+    Only the trade id is typed before the choice; the other cells travel as text and are typed
+    afterwards, on winning rows alone and spread over all tasks. Text columns named in
+    ``without`` are not carried along and come out as NULL.
+    """
+    cells = F.struct(*[cell(i + 1).alias(name) for i, name in enumerate(RAW_COLUMNS)
+                       if name in KEPT_COLUMNS and name not in without])
+    winners = (body.select(to_int(cell(1)).alias("_id"), cells.alias("_cells"), F.struct(*VERSION_KEY).alias("_version"))
+               .where(F.col("_id").isNotNull()).groupBy("_id")
+               .agg(F.max_by("_cells", "_version").alias("_cells"), F.max("_version").alias("_version")))
+    typed = [F.lit(None).cast("string").alias(name) if name in without
+             else typed_value(name, F.col("_cells")[name]).alias(name) for name in KEPT_COLUMNS]
+    return winners.select(*typed, *(["_version"] if keep_version else []))
+
+
+def typed_journal(exports: DataFrame, rows: DataFrame, without: tuple[str, ...] = ()) -> DataFrame:
     """The current trade journal: the newest typed version of each trade id (22 columns)."""
-    return newest_versions(typed_rows(data_rows(exports, rows, distinct=False)))
+    return current_trades(data_rows(exports, rows, distinct=False), without=without)
 
 
 def row_quarantine(scanned: DataFrame) -> DataFrame:
     """Data rows whose trade id cell does not type to an integer, with the reason.
 
+    Landing retries may still be among ``scanned``; only the few bad rows are compared.
+
     ``empty_row`` when every cell is NULL or blank (a blank sheet row), else ``bad_trade_id``.
     """
     empty = F.forall(F.col("cells"), lambda x: x.isNull() | (x == F.lit("")))
-    return (scanned.where(to_int(cell(1)).isNull())
+    return (scanned.where(to_int(cell(1)).isNull()).dropDuplicates(list(ROW_KEY))
             .select("export_id", "row_index", "exported_at",
                     cell(1).alias("trade_id_text"),
                     F.when(empty, "empty_row").otherwise("bad_trade_id").alias("reason")))

@@ -300,7 +300,7 @@ def losses_beyond_stop(enriched: DataFrame) -> DataFrame:
             .select("trade_id", "ticker", "sell_datetime", "profit_total", "money_at_risk", "risk_reward_ratio"))
 
 
-# Reference SQL (DuckDB), in the literal row-level form of each report.
+# Reference SQL (DuckDB).
 
 _E = f"({ENRICHED_JOURNAL_SQL})"
 _J = f"({TYPED_JOURNAL_SQL})"
@@ -326,24 +326,15 @@ FROM {_CLOSED} GROUP BY {key}
 
 
 MONTHLY_RETURN_SQL = f"""
-WITH cte AS (
-  SELECT trade_id, {_MONTH} AS month_of_date,
-         sum(profit_total) OVER (PARTITION BY {_MONTH}) AS sum_profit_per_month,
-         row_number() OVER (PARTITION BY {_MONTH} ORDER BY trade_id) AS rn
-  FROM {_CLOSED})
-SELECT month_of_date, CAST(sum_profit_per_month AS BIGINT) AS sum_profit_per_month FROM cte WHERE rn = 1
+SELECT {_MONTH} AS month_of_date, CAST(sum(profit_total) AS BIGINT) AS sum_profit_per_month
+FROM {_CLOSED} GROUP BY ALL
 """
 
 WIN_RATE_BY_WEEKDAY_SQL = f"""
-WITH t AS (
-  SELECT trade_id, position_open, {_DOW} AS day_of_week_num, strftime(entry_date, '%A') AS day_of_week,
-         count(*) FILTER (WHERE profit_total > 0) OVER (PARTITION BY {_DOW}) AS trades_won,
-         count(*) OVER (PARTITION BY {_DOW}) AS trades_total,
-         row_number() OVER (PARTITION BY {_DOW} ORDER BY trade_id) AS rn
-  FROM {_E})
-SELECT trades_won, trades_total, {win_rate_sql("trades_won", "trades_total")} AS win_rate_by_entry_day,
-       day_of_week_num, day_of_week
-FROM t WHERE rn = 1 AND NOT position_open
+SELECT count_if(profit_total > 0) AS trades_won, count(*) AS trades_total,
+       {win_rate_sql("count_if(profit_total > 0)", "count(*)")} AS win_rate_by_entry_day,
+       {_DOW} AS day_of_week_num, any_value(dayname(entry_date)) AS day_of_week
+FROM {_E} GROUP BY {_DOW} HAVING NOT arg_min(position_open, trade_id)
 """
 
 WIN_RATE_BY_WEEKDAY_CLOSED_SQL = f"""
@@ -354,16 +345,15 @@ FROM {_CLOSED} GROUP BY {_DOW}
 """
 
 PRICE_BAND_SUMMARY_SQL = f"""
-SELECT CASE WHEN entry_price < 10 THEN 'less than 10$' WHEN entry_price >= 10 THEN 'greater than 10$' END
-         AS stock_price_group,
+SELECT if(entry_price IS NULL, NULL, if(entry_price < 10, '{BELOW_BAND}', '{ABOVE_BAND}')) AS stock_price_group,
        count(*) AS count_trades, CAST(sum(profit_total) AS BIGINT) AS sum_profits_in_dollar,
        {_mean_rr_sql()} AS avg_risk_reward_ratio
-FROM {_E} GROUP BY 1
+FROM {_E} GROUP BY stock_price_group
 """
 
 HOLDINGS_AT_DATE_SQL = f"""
-SELECT count(ticker) AS tickers_at_date FROM {_J}
-WHERE DATE '2021-11-08' BETWEEN entry_date AND sell_shares_date_3
+SELECT count_if(ticker IS NOT NULL AND entry_date <= '2021-11-08' AND sell_shares_date_3 >= '2021-11-08')
+  AS tickers_at_date FROM {_J}
 """
 
 DISTINCT_HOLDINGS_AT_DATE_SQL = f"""
@@ -372,9 +362,7 @@ WHERE DATE '2021-11-08' BETWEEN entry_date AND sell_shares_date_3 AND ticker IS
 """
 
 MISSING_REVIEWS_SQL = f"""
-SELECT * FROM {_E}
-WHERE entry_date BETWEEN DATE '2021-11-01' AND DATE '2021-11-30'
-  AND trello_trade_review != 'yes' AND position_open = FALSE
+FROM {_CLOSED} WHERE strftime(entry_date, '%Y-%m') = '2021-11' AND trello_trade_review <> 'yes'
 """
 
 MISSING_REVIEWS_BY_MONTH_SQL = f"""

@@ -6,11 +6,15 @@ deliveries change nothing and a late row of an older export never replaces a new
 The stream's checkpoint records progress, and every committed journal snapshot records its
 batch id: a batch replayed after a restart is recognised and skipped.
 
+A row may land before its export is listed. It waits in a folder that the commit names, and is
+merged with the first batch after the export appears.
+
 Optional report maintainers run after each merge with the journal before and after it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +25,14 @@ from tradebook.plans.upsert import merge_batch
 from tradebook.schema import JOURNAL_ROWS_SCHEMA
 from tradebook.sources import store
 
+Exports = DataFrame | Callable[[], DataFrame]
 ReportHook = Callable[[SparkSession, DataFrame | None, DataFrame, int], None]
 
 
+def _listed(exports: Exports) -> DataFrame:
+    return exports() if callable(exports) else exports
+
+
 def read_rows_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Sheet rows landed as Parquet files under ``folder`` (optionally only names matching
@@ -46,15 +55,34 @@ def _snapshots_around(spark: SparkSession, table_dir: str, batch_id: int):
     return store.snapshot_of(spark, prior[0] if prior else None), store.snapshot_of(spark, mine[0])
 
 
-def start_journal_stream(rows_stream: DataFrame, exports: DataFrame, table_dir: str, checkpoint_dir: str,
+def _merge_listed(exports: DataFrame, rows: DataFrame | None, table_dir: str, batch_id: int | None,
+                  bucket_count: int) -> None:
+    """Merges new rows and those that waited; rows of exports not listed yet wait on."""
+    spark = exports.sparkSession
+    last = store.latest_commit(spark, table_dir)
+    if last is not None and last["waiting"]:
+        waited = spark.read.schema(JOURNAL_ROWS_SCHEMA).parquet(last["waiting"])
+        rows = waited if rows is None else rows.unionByName(waited)
+    if rows is None:
+        return
+    path = f"{table_dir.rstrip('/')}/_waiting/{uuid.uuid4().hex}"
+    rows.join(exports.select("export_id"), "export_id", "left_anti").write.parquet(path)
+    merge_batch(spark, exports, rows, table_dir, batch_id=batch_id, bucket_count=bucket_count, waiting=path)
+
+
+def start_journal_stream(rows_stream: DataFrame, exports: Exports, table_dir: str, checkpoint_dir: str,
                          hooks: list[ReportHook] | None = None, available_now: bool = True,
-                         processing_time: str | None = None) -> StreamingQuery:
-    """Starts the stream that upserts the journal under ``table_dir`` once per micro-batch."""
+                         processing_time: str | None = None,
+                         bucket_count: int = store.DEFAULT_BUCKETS) -> StreamingQuery:
+    """Starts the stream that upserts the journal under ``table_dir`` once per micro-batch.
+
+    ``exports`` may be a function that reads the listed exports anew for every micro-batch.
+    """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         around = _snapshots_around(spark, table_dir, batch_id)
         if around is None:
-            merge_batch(spark, exports, batch, table_dir, batch_id=batch_id, tag=f"stream-{batch_id}")
+            _merge_listed(_listed(exports), batch, table_dir, batch_id, bucket_count)
             around = _snapshots_around(spark, table_dir, batch_id)
         before, after = around
         # Each report skips batches it already committed, so a replay after a stop
@@ -70,9 +98,22 @@ def start_journal_stream(rows_stream: DataFrame, exports: DataFrame, table_dir:
     return writer.start()
 
 
-def ingest_available(rows_stream: DataFrame, exports: DataFrame, table_dir: str, checkpoint_dir: str,
-                     hooks: list[ReportHook] | None = None) -> DataFrame:
-    """Processes every row available now, then returns the stored journal."""
-    query = start_journal_stream(rows_stream, exports, table_dir, checkpoint_dir, hooks)
-    query.awaitTermination()
-    return store.read_journal(rows_stream.sparkSession, table_dir)
+def ingest_available(rows_stream: DataFrame, exports: Exports, table_dir: str, checkpoint_dir: str,
+                     hooks: list[ReportHook] | None = None, bucket_count: int = store.DEFAULT_BUCKETS) -> DataFrame:
+    """Processes every row available now, then returns the stored journal.
+
+    Rows that waited for an export listed since then are merged at the end, as a batch numbered
+    below zero, also when no new row has landed.
+    """
+    spark = rows_stream.sparkSession
+    start_journal_stream(rows_stream, exports, table_dir, checkpoint_dir, hooks,
+                         bucket_count=bucket_count).awaitTermination()
+    last, listed = store.latest_commit(spark, table_dir), _listed(exports)
+    if last is not None and last["waiting"]:
+        waiting = spark.read.schema(JOURNAL_ROWS_SCHEMA).parquet(last["waiting"])
+        if not waiting.join(listed, "export_id", "left_semi").isEmpty():
+            batch_id = -2 - last["seq"]
+            _merge_listed(listed, None, table_dir, batch_id, bucket_count)
+            for hook in hooks or []:
+                hook(spark, *_snapshots_around(spark, table_dir, batch_id), batch_id)
+    return store.read_journal(spark, table_dir)
