@@ -331,7 +331,7 @@ FROM {_CLOSED} GROUP BY ALL
 """
 
 WIN_RATE_BY_WEEKDAY_SQL = f"""
-SELECT count_if(profit_total > 0) AS trades_won, count(*) AS trades_total,
+SELECT CAST(count_if(profit_total > 0) AS BIGINT) AS trades_won, count(*) AS trades_total,
        {win_rate_sql("count_if(profit_total > 0)", "count(*)")} AS win_rate_by_entry_day,
        {_DOW} AS day_of_week_num, any_value(dayname(entry_date)) AS day_of_week
 FROM {_E} GROUP BY {_DOW} HAVING NOT arg_min(position_open, trade_id)
@@ -352,8 +352,8 @@ FROM {_E} GROUP BY stock_price_group
 """
 
 HOLDINGS_AT_DATE_SQL = f"""
-SELECT count_if(ticker IS NOT NULL AND entry_date <= '2021-11-08' AND sell_shares_date_3 >= '2021-11-08')
-  AS tickers_at_date FROM {_J}
+SELECT CAST(count_if(ticker IS NOT NULL AND entry_date <= '2021-11-08' AND sell_shares_date_3 >= '2021-11-08')
+            AS BIGINT) AS tickers_at_date FROM {_J}
 """
 
 DISTINCT_HOLDINGS_AT_DATE_SQL = f"""
