@@ -90,3 +90,9 @@ def serial_to_timestamp(col: Column | str) -> Column:
     in_range = (micros >= 0) & (micros < F.lit(_MICROS_TO_YEAR_10000))
     closed = F.when(in_range, F.timestamp_add("MICROSECOND", micros.cast("bigint"), _epoch_ts()))
     return F.when(text.isNull() | (text <= F.lit("0")), F.expr(OPEN_SENTINEL_SQL)).otherwise(closed)
+
+
+def plain_timestamp(col: Column) -> Column:
+    """The naive value with six fractional digits, whatever the session's time zone."""
+    text = col.cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))

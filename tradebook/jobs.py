@@ -1,7 +1,7 @@
 """Ready-to-run jobs: each reads the landed tables stored under a folder and returns a report.
 
 Every function takes ``(spark, root)``, where ``root`` holds ``sheet_exports.parquet``,
-``journal_rows.parquet`` and ``sector_listings.parquet``. Nothing is collected to the driver;
+``journal_rows.parquet``, ``sector_listings.parquet`` and ``payload_pages.parquet``. Nothing is collected to the driver;
 each returns a lazy DataFrame whose plan starts at those scans. Jobs that write tables,
 exports or views put them in a fresh folder under the session's ``spark.checkpoint.dir``.
 """
@@ -13,12 +13,18 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradebook.operators import audit, curves, enrich, history, ingest, reports, sectors
+from tradebook.operators import audit, campaigns, curves, enrich, history, ingest, reconcile, reports, sectors
 from tradebook.plans import refresh, upsert
 from tradebook.schema import KEPT_COLUMNS
 from tradebook.session import run_dir
-from tradebook.sources import csv, store, views
-from tradebook.sources.tables import read_landed, read_sector_listings, read_sheet_exports, table_path
+from tradebook.sources import csv, payload_pages, store, views
+from tradebook.sources.tables import (
+    read_landed,
+    read_payload_pages,
+    read_sector_listings,
+    read_sheet_exports,
+    table_path,
+)
 from tradebook.streaming import ingest as stream_ingest
 from tradebook.streaming import reports as stream_reports
 
@@ -54,6 +60,20 @@ def _dim(spark: SparkSession, root: str) -> DataFrame:
     return sectors.sector_dim(read_sector_listings(spark, table_path(root, "sector_listings")))
 
 
+def _listed(spark: SparkSession, root: str) -> DataFrame:
+    """The sectors of accepted tickers, without surrogate ids."""
+    return sectors.accepted_listings(read_sector_listings(spark, table_path(root, "sector_listings")))
+
+
+def _parsed_pages(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All payload pages, parsed once and stored; those that cannot be read are quarantined beside them."""
+    base = run_dir(spark, name)
+    payload_pages.parsed_pages(read_payload_pages(spark, table_path(root, "payload_pages"))).write.parquet(f"{base}/pages")
+    parsed = spark.read.parquet(f"{base}/pages")
+    payload_pages.unreadable_pages(parsed).write.parquet(f"{base}/quarantine")
+    return parsed
+
+
 # Ingestion
 
 
@@ -89,6 +109,12 @@ def cell_profile(spark: SparkSession, root: str) -> DataFrame:
     return ingest.cell_profile(_scanned(spark, root))
 
 
+def payload_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The sheet rows of the kept payload files."""
+    exports, _ = read_landed(spark, root)
+    return payload_pages.page_sheet_rows(_parsed_pages(spark, root, "payload_scan"), exports)
+
+
 # Per-trade metrics
 
 
@@ -258,6 +284,10 @@ def holdings_over_time(spark: SparkSession, root: str) -> DataFrame:
     return curves.holdings_over_time(_trades(spark, root))
 
 
+def ticker_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.ticker_campaigns(_metrics(spark, root))
+
+
 # Sectors
 
 
@@ -271,15 +301,15 @@ def sector_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sector_performance(spark: SparkSession, root: str) -> DataFrame:
-    return sectors.sector_performance(_metrics(spark, root), _dim(spark, root))
+    return sectors.sector_performance(_metrics(spark, root), _listed(spark, root))
 
 
 def sector_monthly_return(spark: SparkSession, root: str) -> DataFrame:
-    return sectors.sector_monthly_return(_metrics(spark, root), _dim(spark, root))
+    return sectors.sector_monthly_return(_metrics(spark, root), _listed(spark, root))
 
 
 def unmatched_tickers(spark: SparkSession, root: str) -> DataFrame:
-    return sectors.unmatched_tickers(_trades(spark, root), _dim(spark, root))
+    return sectors.unmatched_tickers(_trades(spark, root), _listed(spark, root))
 
 
 # Audits and history
@@ -310,6 +340,15 @@ def journal_changes_since(spark: SparkSession, root: str) -> DataFrame:
     return history.journal_changes_since(*read_landed(spark, root))
 
 
+def trade_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return history.trade_change_log(ingest.typed_rows(_scanned(spark, root)))
+
+
+def payload_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """How the kept payload file of each export compares with its unpacked rows."""
+    return reconcile.payload_reconciliation(_parsed_pages(spark, root, "payload_reconciliation"), *read_landed(spark, root))
+
+
 # Stored table, exports and views
 
 

@@ -27,17 +27,21 @@ def _with_ticker_rows(distinct: DataFrame) -> DataFrame:
     return distinct.withColumn("_rows", F.count("*").over(Window.partitionBy("ticker")))
 
 
-def sector_dim(listings: DataFrame) -> DataFrame:
-    """Accepted tickers with a surrogate ``stock_id``: rank in binary ticker order, from 1.
+def accepted_listings(listings: DataFrame) -> DataFrame:
+    """``ticker, sector, industry`` of the tickers that the dimension accepts.
 
     A ticker is accepted when it is not NULL or blank, appears in exactly one distinct
     listing row, and that row has a sector and an industry.
     """
     rows = _with_ticker_rows(distinct_listings(listings))
-    accepted = rows.where(
+    return rows.where(
         F.col("ticker").isNotNull() & (F.col("ticker") != F.lit("")) & (F.col("_rows") == 1)
         & F.col("sector").isNotNull() & F.col("industry").isNotNull()).select(*_LISTING)
-    ranked = global_positions(accepted, [F.col("ticker").asc()], "_pos")
+
+
+def sector_dim(listings: DataFrame) -> DataFrame:
+    """Accepted listings with a surrogate ``stock_id``: rank in binary ticker order, from 1."""
+    ranked = global_positions(accepted_listings(listings), [F.col("ticker").asc()], "_pos")
     return ranked.select((F.col("_pos") + 1).cast("int").alias("stock_id"), *_LISTING)
 
 

@@ -96,6 +96,12 @@ JOURNAL_ROWS_SCHEMA = T.StructType([
     T.StructField("cells", T.ArrayType(T.StringType(), True), True),
 ])
 
+PAYLOAD_PAGES_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType(), True),
+    T.StructField("first_row", T.LongType(), True),
+    T.StructField("body", T.StringType(), True),
+])
+
 SECTOR_LISTINGS_SCHEMA = T.StructType([
     T.StructField("ticker", T.StringType(), True),
     T.StructField("sector", T.StringType(), True),

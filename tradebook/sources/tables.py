@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradebook.schema import JOURNAL_ROWS_SCHEMA, SECTOR_LISTINGS_SCHEMA, SHEET_EXPORTS_SCHEMA
+from tradebook.schema import JOURNAL_ROWS_SCHEMA, PAYLOAD_PAGES_SCHEMA, SECTOR_LISTINGS_SCHEMA, SHEET_EXPORTS_SCHEMA
 
 
 def read_sheet_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -22,6 +22,11 @@ def read_sector_listings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SECTOR_LISTINGS_SCHEMA).parquet(path)
 
 
+def read_payload_pages(spark: SparkSession, path: str) -> DataFrame:
+    """One row per kept page of a payload file: ``file_name, first_row, body``."""
+    return spark.read.schema(PAYLOAD_PAGES_SCHEMA).parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` stored as ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
