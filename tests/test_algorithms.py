@@ -75,7 +75,7 @@ def test_risk_reward_quantiles_within_rank_tolerance(spark, odd):
         for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
             assert v in ratios
             ranks = [i + 1 for i, x in enumerate(ratios) if x == v]
-            assert min(abs(k - q * len(ratios)) for k in ranks) <= slack + 1
+            assert min(abs(k - q * len(ratios)) for k in ranks) <= slack
 
 
 def test_approx_distinct_tickers_within_tolerance(spark, odd):
