@@ -6,11 +6,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradebook.session import shared_dir
 
+Comparison = Callable[[pd.Series], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``a, b``); a component is named by its
@@ -55,10 +57,11 @@ def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataF
         yield rest.reset_index(drop=True)
 
 
-def linked_rows(group: np.ndarray, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+def linked_rows(group: np.ndarray, known: np.ndarray, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """For each row, the first row that links lead to, where rows of one group are linked when
-    ``alike`` says so. Rows of a group stand together. Rows already connected are not compared."""
-    labels = np.arange(len(group))
+    ``alike`` says so. Rows of a group stand together. ``known`` has the first row that links known
+    before lead to. Rows already connected are not compared."""
+    labels = known.copy()
     for shift in range(1, len(group)):
         a = np.flatnonzero(group[shift:] == group[:-shift])
         if not len(a):
@@ -73,3 +76,60 @@ def linked_rows(group: np.ndarray, alike: Callable[[np.ndarray, np.ndarray], np.
             still = labels[a] != labels[b]
             a, b = a[still], b[still]
     return labels
+
+
+def connecting_links(members: DataFrame, contents: DataFrame, comparison: Comparison, block: int) -> DataFrame:
+    """Links ``a, b`` that connect all rows of a group that are alike.
+
+    ``members`` has ``group, id`` and ``contents`` has ``id, content``. ``comparison`` takes the
+    contents that a task compares and returns a function that says which rows of them are alike.
+
+    A large group is dealt into blocks of about ``block`` rows, and its first row joins each of
+    them. Most rows of a group of copies are connected to the first row by then. Only the rest meets
+    the other blocks, so the work grows with the group and not with its square.
+    """
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, "unit"):
+            places = np.arange(len(rows))
+            known = pd.Series(places).groupby([rows["unit"], rows["root"]]).transform("min").to_numpy()
+            labels = linked_rows(rows["unit"].to_numpy(), known, comparison(rows["content"]))
+            found = rows[["group", "first", "split", "id"]].assign(root=rows["id"].to_numpy()[labels])
+            yield found[(known == places) & (found["split"] | (found["root"] != found["id"]))]
+
+    def compare(dealt: DataFrame) -> DataFrame:
+        return (dealt.join(contents, "id").repartition("unit").sortWithinPartitions("unit", "id")
+                .select("unit", "group", "first", "split", "id", "root", "content")
+                .mapInPandas(compared, "group long, first long, split boolean, id long, root long")
+                .where("id <> first"))
+
+    def blocks(rows: str) -> Column:
+        return F.greatest(F.ceil(F.col(rows) / block), F.lit(1).cast("long"))
+
+    def own(rows: Column) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(3)), rows)
+
+    def numbers(rows: Column) -> Column:
+        return F.sequence(F.lit(0).cast("long"), rows - 1)
+
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
+    places = F.when(F.col("id") == F.col("first"), numbers(blocks("size"))).otherwise(F.array(own(blocks("size"))))
+    dealt = (members.join(sizes, "group").withColumn("block", F.explode(places))
+             .select("group", "first", (blocks("size") > 1).alias("split"), "id", F.col("id").alias("root"),
+                     F.xxhash64("group", "block").alias("unit")))
+    near = compare(dealt).checkpoint()
+
+    apart = F.col("root") != F.col("first")
+    rest = (near.where("split").groupBy("group")
+            .agg(F.count_if(apart).alias("apart"), F.count_if(~apart).alias("joined")).where("apart > 0"))
+    among_rest = F.transform(numbers(blocks("apart")), lambda k: F.xxhash64(
+        "group", F.lit("apart"), F.least(own(blocks("apart")), k), F.greatest(own(blocks("apart")), k)))
+    with_joined = F.transform(numbers(blocks("joined")), lambda k: F.xxhash64(
+        "group", F.lit("joined"), own(blocks("apart")), k))
+    with_rest = F.transform(numbers(blocks("apart")), lambda k: F.xxhash64(
+        "group", F.lit("joined"), k, own(blocks("joined"))))
+    met = (near.where("split").join(rest, "group")
+           .withColumn("unit", F.explode(F.when(apart, F.concat(among_rest, with_joined)).otherwise(with_rest)))
+           .select("group", "first", F.lit(False).alias("split"), "id", "root", "unit"))
+    return (near.where("id <> root").unionByName(compare(met))
+            .select(F.col("id").alias("a"), F.col("root").alias("b")).distinct())

@@ -12,7 +12,8 @@ are compared. Tasks emit the links that connect documents, never all pairs.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradebook.llm.graph import connected_components, linked_rows, whole_groups
+from tradebook.llm.graph import connected_components, connecting_links
 from tradebook.llm.text import WordCodes, encoded, window_codes
 from tradebook.session import shared_dir
 
@@ -83,14 +84,27 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             .mapInArrow(described, "doc_id long, n_shingles long, digest binary, signature binary"))
 
 
-def in_blocks(members: DataFrame, group: str, size: str) -> DataFrame:
-    """Adds ``unit``: every two rows of a ``group`` of ``size`` rows share a unit, and a unit holds
-    about ``2 * BLOCK`` rows at most. Rows of larger groups are repeated for each pair of blocks."""
-    blocks = F.ceil(F.col(size) / BLOCK)
-    own = F.pmod(F.xxhash64("id", F.lit(3)), blocks)
-    others = F.transform(F.sequence(F.lit(0), blocks - 1),
-                         lambda k: F.xxhash64(F.col(group), F.least(own, k), F.greatest(own, k)))
-    return members.withColumn("unit", F.explode(others))
+def near_signatures(signatures: pd.Series) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Compares signatures: alike up to ``DISTANCE`` symbols apart."""
+    symbols = np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, SYMBOLS)
+    return lambda a, b: (symbols[a] != symbols[b]).sum(axis=1) <= DISTANCE
+
+
+def near_texts(codes: WordCodes, texts: pd.Series) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Compares the full shingle sets of texts."""
+    sets = [shingles(text.encode(), codes) for text in texts]
+    sizes = np.array([len(found) for found in sets])
+
+    def similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        near = 100 * np.minimum(sizes[a], sizes[b]) >= PERCENT_SHARED * np.maximum(sizes[a], sizes[b])
+        for k in np.flatnonzero(near):
+            x, y = sets[a[k]], sets[b[k]]
+            both = np.sort(np.concatenate([x, y]), kind="stable")
+            shared = int((both[1:] == both[:-1]).sum())
+            near[k] = 100 * shared >= PERCENT_SHARED * (len(both) - shared)
+        return near
+
+    return similar
 
 
 def candidate_links(sets: DataFrame) -> DataFrame:
@@ -101,52 +115,17 @@ def candidate_links(sets: DataFrame) -> DataFrame:
             for start in range(0, len(batch), 2000):
                 part = batch.iloc[start:start + 2000]
                 keys = chunk_keys(np.frombuffer(b"".join(part["signature"]), np.uint16).reshape(-1, SYMBOLS))
-                yield pd.DataFrame({"key": keys.ravel(), "id": np.repeat(part["id"].to_numpy(), keys.shape[1])})
+                yield pd.DataFrame({"group": keys.ravel(), "id": np.repeat(part["id"].to_numpy(), keys.shape[1])})
 
-    def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(batches, "unit"):
-            symbols = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, SYMBOLS)
-            first = linked_rows(rows["unit"].to_numpy(),
-                                lambda a, b: (symbols[a] != symbols[b]).sum(axis=1) <= DISTANCE)
-            ids = rows["id"].to_numpy()
-            links = pd.DataFrame({"a": ids, "b": ids[first]})
-            yield links[links["a"] != links["b"]].drop_duplicates()
-
-    keys = sets.mapInPandas(keyed, "key long, id long")
-    shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    met = in_blocks(keys.join(shared, "key"), "key", "size").select("unit", "id")
-    return (met.join(sets, "id").repartition("unit").sortWithinPartitions("unit", "id")
-            .select("unit", "id", "signature").mapInPandas(linked, "a long, b long").distinct())
+    return connecting_links(sets.mapInPandas(keyed, "group long, id long"),
+                            sets.withColumnRenamed("signature", "content"), near_signatures, BLOCK)
 
 
 def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect the documents of a cluster whose full sets are similar enough."""
-
-    def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = WordCodes()
-        for rows in whole_groups(batches, "unit"):
-            sets = [shingles(text.encode(), codes) for text in rows["text"]]
-            sizes = np.array([len(found) for found in sets])
-
-            def similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-                near = 100 * np.minimum(sizes[a], sizes[b]) >= PERCENT_SHARED * np.maximum(sizes[a], sizes[b])
-                for k in np.flatnonzero(near):
-                    x, y = sets[a[k]], sets[b[k]]
-                    both = np.sort(np.concatenate([x, y]), kind="stable")
-                    shared = int((both[1:] == both[:-1]).sum())
-                    near[k] = 100 * shared >= PERCENT_SHARED * (len(both) - shared)
-                return near
-
-            ids = rows["id"].to_numpy()
-            links = pd.DataFrame({"a": ids, "b": ids[linked_rows(rows["unit"].to_numpy(), similar)]})
-            yield links[links["a"] != links["b"]].drop_duplicates()
-
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
-    members = clusters.withColumnRenamed("node", "id").join(sizes, "component")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("text IS NOT NULL")
-    return (in_blocks(texts.join(members, "id"), "component", "size")
-            .select("unit", "id", "text").repartition("unit").sortWithinPartitions("unit", "id")
-            .mapInPandas(linked, "a long, b long").distinct())
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").alias("content"))
+    return connecting_links(clusters.select(F.col("component").alias("group"), F.col("node").alias("id")),
+                            texts.where("content IS NOT NULL"), partial(near_texts, WordCodes()), BLOCK)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
