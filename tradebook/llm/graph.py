@@ -57,7 +57,8 @@ def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataF
         yield rest.reset_index(drop=True)
 
 
-def linked_rows(group: np.ndarray, known: np.ndarray, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+def linked_rows(group: np.ndarray, known: np.ndarray,
+                alike: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """For each row, the first row that links lead to, where rows of one group are linked when
     ``alike`` says so. Rows of a group stand together. ``known`` has the first row that links known
     before lead to. Rows already connected are not compared."""
