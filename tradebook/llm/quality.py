@@ -1,7 +1,9 @@
-"""Quality rules: statistics of each text, judged by fixed bounds and by an isolation forest.
+"""Quality rules: statistics of each text, judged by fixed bounds, by limits on repetition and by an
+isolation forest.
 
 The forest splits random samples of the statistics at random places. A document that random splits
-cut off after few steps is unlike the rest. How unlike a document may be is set from labelled rows.
+cut off after few steps is unlike the rest. How unlike a document may be, and how large a share of
+its lines and words may be repeated, is set from labelled rows.
 """
 
 from __future__ import annotations
@@ -9,6 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -25,11 +29,12 @@ TREES = 200
 TREE_ROWS = 64
 SAMPLE_ROWS = 20_000
 LABELLED_ROWS = 50_000
-GOOD_KEPT = 0.995  # share of the labelled good documents that the forest must keep
+# Share of the labelled good documents that each measure must keep; together they keep 99.5 %.
+GOOD_KEPT = {"anomaly": 0.997, "repeated_lines": 0.999, "repeated_words": 0.999}
 
 _SYMBOLS = re.compile(rb"[#*$%&|<>]")
 _SPACES = re.compile(rb"[\x20\x09-\x0D]")
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 
 def text_counts(text: bytes, codes: WordCodes) -> tuple[int, ...]:
@@ -41,7 +46,7 @@ def text_counts(text: bytes, codes: WordCodes) -> tuple[int, ...]:
         repeated[place:place + len(which)] |= times[which] > 1
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (len(words), len(text.decode()) - len(_SPACES.findall(text)), len(_SYMBOLS.findall(text)),
-            len(lines) - len(set(lines)), int(repeated.sum()))
+            len(lines) - len(set(lines)), int(repeated.sum()), len(lines))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -59,8 +64,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def features(rows: pd.DataFrame) -> np.ndarray:
-    """Symbols for each character of a word, and the mean length of words. Repeated windows have a
-    bound of their own; among good texts they vary too much to tell outliers."""
+    """Symbols for each character of a word, and the mean length of words.
+
+    Repetition has limits of its own (:func:`measured`): splits tell a value from the sampled ones but
+    not how far beyond them it lies, so a forest takes 80 % repeated lines for no odder than 30 %.
+    """
     chars = np.maximum(rows["word_chars"], 1)
     return np.column_stack([rows["n_symbols"] / chars, chars / np.maximum(rows["n_words"], 1)])
 
@@ -77,7 +85,6 @@ class IsolationForest:
 
     trees: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     rows: int
-    most: float = 1.0  # anomaly score up to which documents are kept
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Anomaly score of each row, from 0 to 1."""
@@ -121,19 +128,25 @@ def _sample(rows: DataFrame, most: int) -> pd.DataFrame:
     return rows.where(draw < share).limit(most).toPandas().sort_values(list(COUNTS))
 
 
-def fit(statistics: DataFrame, labels: DataFrame) -> IsolationForest:
-    """Grows the forest on at most :data:`SAMPLE_ROWS` documents and sets its threshold from at most
-    :data:`LABELLED_ROWS` labelled ones: the lowest that keeps :data:`GOOD_KEPT` of the good.
+def measured(rows: pd.DataFrame, forest: IsolationForest) -> pd.DataFrame:
+    """``rows`` with the measures of :data:`GOOD_KEPT`, each from 0 to 1."""
+    return rows.assign(anomaly=forest.score(features(rows)),
+                       repeated_lines=rows["n_dup_lines"] / np.maximum(rows["n_lines"], 1),
+                       repeated_words=rows["n_repeat_words"] / np.maximum(rows["n_words"], 1))
+
+
+def fit(statistics: DataFrame, labels: DataFrame) -> tuple[IsolationForest, dict[str, float]]:
+    """Grows the forest on at most :data:`SAMPLE_ROWS` documents and sets the limit of each measure from
+    at most :data:`LABELLED_ROWS` labelled ones: the lowest that keeps :data:`GOOD_KEPT` of the good.
 
-    Documents that the fixed bounds drop take no part. Without labels the forest keeps everything.
+    Documents that the fixed bounds drop take no part. Without labels everything is within the limits.
     """
     rest = statistics.where(~base_failed())
     forest = grow_forest(features(_sample(rest, SAMPLE_ROWS)))
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long")).distinct()
-    known = _sample(rest.join(good, "doc_id", "left_semi"), LABELLED_ROWS)
-    if len(known) and forest.trees:
-        forest.most = float(np.quantile(forest.score(features(known)), GOOD_KEPT))
-    return forest
+    known = measured(_sample(rest.join(good, "doc_id", "left_semi"), LABELLED_ROWS), forest)
+    return forest, {name: float(np.quantile(known[name], share, method="higher")) if len(known) else 1.0
+                    for name, share in GOOD_KEPT.items()}
 
 
 def base_failed():
@@ -143,16 +156,18 @@ def base_failed():
 
 
 def judged_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, :data:`COUNTS`, ``base_failed``, ``anomaly`` and ``kept`` for every row of ``docs``."""
+    """``doc_id``, :data:`COUNTS`, ``base_failed``, the measures of :data:`GOOD_KEPT` and ``kept`` for every
+    row of ``docs``."""
     shared_dir(docs.sparkSession)
     statistics = text_statistics(docs).checkpoint()
-    forest = fit(statistics, labels)
+    forest, limits = fit(statistics, labels)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(anomaly=forest.score(features(batch)))
+            yield measured(batch, forest)
 
-    columns = ", ".join(f"{name} long" for name in COUNTS)
+    columns = ", ".join([f"{name} long" for name in COUNTS] + ["base_failed boolean"] + [f"{name} double" for name in GOOD_KEPT])
     rows = (statistics.withColumn("base_failed", base_failed()).select("doc_id", *COUNTS, "base_failed")
-            .mapInPandas(scored, f"doc_id long, {columns}, base_failed boolean, anomaly double"))
-    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= forest.most))
+            .mapInPandas(scored, f"doc_id long, {columns}"))
+    within = [F.col(name) <= limit for name, limit in limits.items()]
+    return rows.withColumn("kept", reduce(and_, within, ~F.col("base_failed")))
