@@ -28,7 +28,7 @@ MAX_REPEATED_PERCENT = 50
 TREES = 200
 TREE_ROWS = 64
 SAMPLE_ROWS = 20_000
-LABELLED_ROWS = 50_000
+LIMIT_STEPS = 10_000  # limits are whole multiples of one part in so many
 # Share of the labelled good documents that each measure must keep; together they keep 99.5 %.
 GOOD_KEPT = {"anomaly": 0.997, "repeated_lines": 0.999, "repeated_words": 0.999}
 
@@ -137,16 +137,28 @@ def measured(rows: pd.DataFrame, forest: IsolationForest) -> pd.DataFrame:
 
 def fit(statistics: DataFrame, labels: DataFrame) -> tuple[IsolationForest, dict[str, float]]:
     """Grows the forest on at most :data:`SAMPLE_ROWS` documents and sets the limit of each measure from
-    at most :data:`LABELLED_ROWS` labelled ones: the lowest that keeps :data:`GOOD_KEPT` of the good.
+    all labelled ones: the lowest that keeps :data:`GOOD_KEPT` of the good.
 
     Documents that the fixed bounds drop take no part. Without labels everything is within the limits.
     """
     rest = statistics.where(~base_failed())
     forest = grow_forest(features(_sample(rest, SAMPLE_ROWS)))
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long")).distinct()
-    known = measured(_sample(rest.join(good, "doc_id", "left_semi"), LABELLED_ROWS), forest)
-    return forest, {name: float(np.quantile(known[name], share, method="higher")) if len(known) else 1.0
-                    for name, share in GOOD_KEPT.items()}
+
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield measured(batch, forest)[list(GOOD_KEPT)]
+
+    known = (rest.join(good, "doc_id", "left_semi").select(*COUNTS)
+             .mapInPandas(scored, ", ".join(f"{name} double" for name in GOOD_KEPT)))
+    steps = F.explode(F.create_map(*[part for name in GOOD_KEPT
+                                     for part in (F.lit(name), F.ceil(F.col(name) * LIMIT_STEPS))]))
+    counts = known.select(steps.alias("name", "step")).groupBy("name", "step").count().toPandas().sort_values("step")
+    limits = dict.fromkeys(GOOD_KEPT, 1.0)
+    for name, rows in counts.groupby("name"):
+        enough = rows["count"].cumsum() >= GOOD_KEPT[name] * rows["count"].sum()
+        limits[name] = float(rows["step"][enough].iloc[0]) / LIMIT_STEPS
+    return forest, limits
 
 
 def base_failed():
