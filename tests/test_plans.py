@@ -42,6 +42,14 @@ def test_upsert_in_any_batch_size_equals_the_journal(spark, odd, tmp_path, batch
     assert oracle.rows_of(result.journal) == oracle.rows_of(ingest.typed_journal(exports, rows))
 
 
+def test_upsert_job_merges_into_stored_trades(spark, data_root, monkeypatch):
+    results, merge = [], upsert.journal_upsert
+    monkeypatch.setattr(upsert, "journal_upsert", lambda *args: results.append(merge(*args)) or results[-1])
+    journal = jobs.journal_upsert(spark, f"{data_root}/sf0.001")
+    assert results[0].batches > 1
+    assert oracle.rows_of(journal) == oracle.rows_of(jobs.typed_journal(spark, f"{data_root}/sf0.001"))
+
+
 def test_upsert_resumes_after_a_stop_without_double_effect(spark, odd, tmp_path):
     exports, rows = read_landed(spark, odd)
     table = str(tmp_path / "j")

@@ -407,15 +407,22 @@ def view_drop(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {views.CURVE_VIEW}")
 
 
-# Sheet rows that one batch of the ready-made upsert job merges, on average.
-UPSERT_BATCH_ROWS = 20_000_000
+# Sheet rows that one batch of a ready-made load merges, on average, and the batches it takes if it can.
+BATCH_ROWS = 20_000_000
+BATCHES = 4
+
+
+def _per_batch(parts: int, rows: int) -> int:
+    """How many of the ``parts`` that hold ``rows`` go into one batch. A small load is cut too, so that
+    later batches merge into stored trades."""
+    return max(1, min(parts * BATCH_ROWS // max(1, rows), -(-parts // BATCHES)))
 
 
 def journal_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merges every landed export into a stored journal in landing-order batches."""
     base = run_dir(spark, "journal_upsert")
     exports, rows = read_landed(spark, root)
-    per_batch = max(1, exports.count() * UPSERT_BATCH_ROWS // max(1, rows.count()))
+    per_batch = _per_batch(exports.count(), rows.count())
     result = upsert.journal_upsert(spark, exports, rows, f"{base}/journal", per_batch, f"{base}/staging")
     return result.journal
 
