@@ -163,6 +163,16 @@ def test_streaming_job_reads_a_table_stored_as_a_folder(spark, data_root, tmp_pa
     assert oracle.rows_of(jobs.streaming_journal_ingest(spark, str(tmp_path))) == expected
 
 
+def test_streaming_jobs_take_several_files_in_several_batches(spark, data_root, tmp_path):
+    exports, rows = read_landed(spark, f"{data_root}/sf0.001")
+    exports.write.parquet(f"{tmp_path}/sheet_exports.parquet")
+    rows.repartition(4).write.parquet(f"{tmp_path}/journal_rows.parquet")
+    monthly = stream_reports.MonthlyReturnMaintainer(f"{tmp_path}/report")
+    jobs._stream(spark, str(tmp_path), f"{tmp_path}/work", [monthly])
+    assert store.committed_batches(spark, f"{tmp_path}/work/journal").count() == 4
+    assert oracle.rows_of(monthly.result(spark)) == oracle.rows_of(jobs.monthly_return(spark, str(tmp_path)))
+
+
 def test_upsert_and_refresh_without_usable_trades(spark, tmp_path):
     exports = _exports(spark, [1, 2, 3, 4])
     rows = _journal_rows(spark, [(1, 0, None), (2, 1, 20), (3, 0, None), (3, 1, "none")])

@@ -429,8 +429,10 @@ def journal_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def _stream(spark: SparkSession, root: str, base: str, hooks=None) -> DataFrame:
     # A file stream needs a pattern or a folder; this pattern finds the table stored as either.
-    rows = stream_ingest.read_rows_stream(spark, table_path(root, "journal_rows")[:-1] + "[t]")
-    buckets = store.buckets_for(read_landed(spark, root)[1])
+    landed = read_landed(spark, root)[1]
+    rows = stream_ingest.read_rows_stream(spark, table_path(root, "journal_rows")[:-1] + "[t]",
+                                          max_files_per_trigger=_per_batch(len(landed.inputFiles()), landed.count()))
+    buckets = store.buckets_for(landed)
     return stream_ingest.ingest_available(
         rows, lambda: read_sheet_exports(spark, table_path(root, "sheet_exports")), f"{base}/journal",
         f"{base}/checkpoint", hooks, buckets)
