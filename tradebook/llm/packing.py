@@ -1,10 +1,9 @@
-"""Packing documents into as few training sequences of fixed length as possible.
+"""Packing documents into few training sequences of fixed length.
 
 Only the histogram of piece lengths matters for the plan, and it has at most ``capacity`` entries
-however many documents there are. Its configuration linear program (how often to use each way of
-filling a sequence) is solved by multiplicative weights: a knapsack dynamic program finds the
-filling worth most at the current prices, its lengths then get cheaper. Usage is rounded down, and
-best fit, also on the histogram, places what is left. Spark numbers the pieces in order of length
+however many documents there are. Fillings are chosen greedily: a knapsack dynamic program finds the
+one worth most at the current prices, which is used for good, and its lengths then get cheaper. Best
+fit, also on the histogram, places what is left. Spark numbers the pieces in order of length
 and looks up the place of each in the plan.
 """
 
@@ -56,7 +55,7 @@ def best_filling(lengths: np.ndarray, prices: np.ndarray, most: np.ndarray, capa
 
 
 def configurations(counts: np.ndarray, capacity: int) -> list[Filling]:
-    """Fillings from the linear program, rounded down; takes what they use from ``counts``.
+    """Fillings chosen one after the other and never revised; takes what they use from ``counts``.
 
     A round works on lengths that occur often enough for its filling to be used many times, so the
     number of rounds doesn't depend on the number of documents.
