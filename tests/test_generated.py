@@ -107,12 +107,12 @@ def generated(tmp_path_factory):
 
 
 NAMES = ["typed_rows", "typed_journal", "row_quarantine", "trade_id_conflicts", "enriched_journal",
-         "monthly_return", "win_rate_by_weekday", "win_rate_by_weekday_closed", "price_band_summary",
+         "monthly_return", "win_rate_by_weekday", "win_rate_by_weekday_closed",
          "win_rate_cumulative", "holdings_over_time", "first_trade_per_group", "ticker_performance",
          "setup_rating_performance", "realised_profit_by_leg_month", "holding_period_summary", "max_drawdown",
          "win_loss_streaks", "export_audit", "late_exports", "duplicate_payloads", "trade_version_history",
          "journal_changes_since", "sector_dim", "sector_key_violations", "sector_performance", "sector_monthly_return", "unmatched_tickers",
-         "open_positions", "group_totals", "journal_as_of", "holdings_at_date", "missing_reviews",
+         "open_positions", "group_totals", "journal_as_of",
          "win_rate_sma", "equity_curve", "latest_trade_per_day", "running_win_counts", "cap_group_performance",
          "yearly_return", "losses_beyond_stop", "open_risk_by_ticker", "monthly_return_by_cap_group"]
 

@@ -13,8 +13,8 @@ MODULES = ["ingest", "enrich", "reports", "curves", "sectors", "audit", "history
 BATCH = [
     "sheet_scan", "bind_columns", "prune_columns", "typed_rows", "typed_journal", "row_quarantine",
     "trade_id_conflicts", "enriched_journal", "position_size", "stop_metrics", "position_status", "cap_groups",
-    "leg_profits", "trade_returns", "calendar_keys", "closed_trades", "missing_reviews", "monthly_return",
-    "win_rate_by_weekday", "win_rate_by_weekday_closed", "price_band_summary", "holdings_at_date",
+    "leg_profits", "trade_returns", "calendar_keys", "closed_trades", "monthly_return",
+    "win_rate_by_weekday", "win_rate_by_weekday_closed",
     "distinct_holdings_at_date", "group_totals", "first_trade_per_group", "missing_reviews_by_month",
     "ticker_performance", "cap_group_performance", "setup_rating_performance", "yearly_return",
     "win_rate_monthly", "monthly_return_by_cap_group", "realised_profit_by_leg_month", "holding_period_summary",

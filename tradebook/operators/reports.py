@@ -344,27 +344,11 @@ SELECT count(*) FILTER (WHERE profit_total > 0) AS trades_won, count(*) AS trade
 FROM {_CLOSED} GROUP BY {_DOW}
 """
 
-PRICE_BAND_SUMMARY_SQL = f"""
-SELECT if(entry_price IS NULL, NULL, if(entry_price < 10, '{BELOW_BAND}', '{ABOVE_BAND}')) AS stock_price_group,
-       count(*) AS count_trades, CAST(sum(profit_total) AS BIGINT) AS sum_profits_in_dollar,
-       {_mean_rr_sql()} AS avg_risk_reward_ratio
-FROM {_E} GROUP BY stock_price_group
-"""
-
-HOLDINGS_AT_DATE_SQL = f"""
-SELECT CAST(count_if(ticker IS NOT NULL AND entry_date <= '2021-11-08' AND sell_shares_date_3 >= '2021-11-08')
-            AS BIGINT) AS tickers_at_date FROM {_J}
-"""
-
 DISTINCT_HOLDINGS_AT_DATE_SQL = f"""
 SELECT count(DISTINCT ticker) AS tickers_at_date, count(ticker) AS trades_at_date FROM {_J}
 WHERE DATE '2021-11-08' BETWEEN entry_date AND sell_shares_date_3 AND ticker IS NOT NULL
 """
 
-MISSING_REVIEWS_SQL = f"""
-FROM {_CLOSED} WHERE strftime(entry_date, '%Y-%m') = '2021-11' AND trello_trade_review <> 'yes'
-"""
-
 MISSING_REVIEWS_BY_MONTH_SQL = f"""
 SELECT strftime(entry_date, '%Y-%m') AS entry_month, count(*) AS trades
 FROM {_CLOSED} WHERE trello_trade_review != 'yes' GROUP BY 1
