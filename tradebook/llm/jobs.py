@@ -1,14 +1,16 @@
 """Ready-to-run corpus jobs: each reads tables stored under a folder and returns a DataFrame.
 
-``documents`` has ``doc_id, text, lang, source``, ``labels`` has ``doc_id, quality, toxic`` and
-``pages`` has ``page_id, url, html``. Each job reads its whole table.
+``documents`` has ``doc_id, text, lang, source``, ``labels`` has ``doc_id, quality, toxic``,
+``embeddings`` has ``vec_id, embedding`` and ``pages`` has ``page_id, url, html``. Each job reads its whole table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradebook.llm import exact_dedup, mixing, near_dedup, packing, quality, sharding, toxicity, urls, warc
+from tradebook.llm import (exact_dedup, filter_audit, mixing, near_dedup, packing, phrases, quality, sharding, toxicity,
+                           urls, warc)
+from tradebook.llm import near_vectors as vectors
 from tradebook.llm.text import read_table
 from tradebook.llm.tokens import tokenizer_file
 from tradebook.session import run_dir
@@ -63,3 +65,18 @@ def judged_quality(spark: SparkSession, root: str) -> DataFrame:
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """The verdict on the url of every page."""
     return urls.judged_urls(read_table(spark, root, "pages"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and components of near-duplicate embeddings."""
+    return vectors.near_vectors(read_table(spark, root, "embeddings"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in every order, by language."""
+    return filter_audit.filter_interactions(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
