@@ -1,15 +1,17 @@
 """Packing documents into few training sequences of fixed length.
 
 Only the histogram of piece lengths matters for the plan, and it has at most ``capacity`` entries
-however many documents there are. Fillings are chosen greedily: a knapsack dynamic program finds the
-one worth most at the current prices, which is used for good, and its lengths then get cheaper. Best
-fit, also on the histogram, places what is left. Spark numbers the pieces in order of length
-and looks up the place of each in the plan.
+however many documents there are. A linear program over all ways of filling a sequence says how often
+each is used. Multiplicative weights solve it, with a knapsack dynamic program that finds the filling
+worth most at the current prices. Its solution is rounded down, and best fit, also on the histogram,
+places what is left. Spark numbers the pieces in order of length and looks up the place of each in
+the plan.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,58 +27,135 @@ from tradebook.session import shared_dir
 
 CAPACITY = 4096
 END_ID = 1
-ROUNDS = 300
-PRICED_LENGTHS = 256
-LEARNING_RATE = 0.5
+SMALL_PART = 16  # pieces of up to this part of a sequence fill gaps and are left out of the program
+CLASSES = 64
+ROUNDS = 12_000
+LEAST_ERROR = 0.01
+PASSES = 4
 
 # A way of filling sequences: how many sequences, and (length, copies) in each.
 Filling = tuple[int, list[tuple[int, int]]]
 
 
-def best_filling(lengths: np.ndarray, prices: np.ndarray, most: np.ndarray, capacity: int) -> dict[int, int]:
-    """Copies of each length (by index) in the filling of highest price: a bounded knapsack, whose
-    multiples of an item are items of their own."""
-    items = [(i, n) for i in range(len(lengths)) for n in (1 << np.arange(12))
-             if 2 * n - 1 <= most[i] and n * lengths[i] <= capacity]
+def length_classes(counts: np.ndarray, capacity: int) -> list[np.ndarray]:
+    """Lengths in up to ``CLASSES`` groups of about as many pieces each, the small ones left out."""
+    lengths = np.flatnonzero(counts)
+    lengths = lengths[lengths > capacity // SMALL_PART]
+    if len(lengths) <= CLASSES:
+        return [lengths[k:k + 1] for k in range(len(lengths))]
+    before = np.cumsum(counts[lengths]) - counts[lengths]
+    cuts = np.unique(np.searchsorted(before, np.arange(1, CLASSES) * counts[lengths].sum() / CLASSES))
+    return [group for group in np.split(lengths, cuts) if len(group)]
+
+
+def best_filling(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, float]:
+    """Copies of each size in the filling of highest price, and that price: a knapsack, where several
+    copies of a size are items of their own, from which every number of copies that fits can be made."""
+    items = []
+    for k, size in enumerate(sizes):
+        left, copies = capacity // int(size), 1
+        while left:
+            copies = min(copies, left)
+            items.append((k, copies, copies * int(size)))
+            left, copies = left - copies, 2 * copies
     value = np.zeros(capacity + 1)
     taken = np.zeros((len(items), capacity + 1), bool)
-    for k, (i, n) in enumerate(items):
-        size = n * lengths[i]
-        more = value[:-size] + n * prices[i]
-        taken[k, size:] = more > value[size:]
-        value[size:] = np.maximum(value[size:], more)
-    filling, room = {}, capacity
-    for k in range(len(items) - 1, -1, -1):
-        if taken[k, room]:
-            i, n = items[k]
-            filling[i] = filling.get(i, 0) + int(n)
-            room -= n * lengths[i]
-    return filling
+    for row, (k, copies, size) in zip(taken, items):
+        more = value[:-size] + copies * prices[k]
+        np.greater(more, value[size:], out=row[size:])
+        np.maximum(value[size:], more, out=value[size:])
+    filling, room = np.zeros(len(sizes), np.int64), capacity
+    for row, (k, copies, size) in zip(taken[::-1], items[::-1]):
+        if row[room]:
+            filling[k] += copies
+            room -= size
+    return filling, float(value[-1])
+
+
+def fractional_fillings(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Solves the linear program over all fillings by multiplicative weights: the fewest sequences, in
+    fractions, that hold ``demand`` pieces of each size. Returns fillings and the number of each.
+
+    Each round takes a filling that is worth most and lowers the prices of its sizes. Prices never
+    rise, so an earlier filling serves as long as it is worth nearly as much as the last one found.
+    """
+    many = len(sizes)
+    error = max(LEAST_ERROR, (many * np.log(many + 1) / ROUNDS) ** 0.5)
+    goal = np.log(many + 1) / error ** 2
+    covered, highest = np.zeros(many), 0.0
+    fillings, gains, used = np.empty((0, many), np.int64), np.empty((0, many)), np.empty(0)
+    while covered.min() < goal:
+        prices = np.exp(-error * (covered - covered.min())) / demand
+        floor = np.exp(-error * covered.min())  # scale of the prices, which would vanish otherwise
+        worth = fillings @ prices
+        if not len(worth) or worth.max() * floor < (1 - error) * highest:
+            filling, value = best_filling(sizes, prices, capacity)
+            highest = value * floor
+            fillings = np.vstack([fillings, filling])
+            step = 1 / (filling / demand).max()
+            gains, used = np.vstack([gains, filling / demand * step]), np.append(used, 0.0)
+            best = len(fillings) - 1
+        else:
+            best = int(worth.argmax())
+        covered += gains[best]
+        used[best] += 1
+    return fillings, used / (fillings / demand).max(axis=1) / covered.min()
+
+
+def _filled(counts: np.ndarray, open_seats: np.ndarray, classes: list[np.ndarray], filling: np.ndarray,
+            uses: int) -> list[Filling]:
+    """Takes the pieces for ``uses`` sequences from ``counts``, class by class in turns from the longest and
+    from the shortest, so that sequences come out alike.
+
+    The shortest piece of each sequence goes to ``open_seats`` instead: best fit finds one for its place
+    that makes up for the differences inside the classes.
+    """
+    seats = []
+    for turn, k in enumerate(np.repeat(np.arange(len(filling)), filling)):
+        place, runs = 0, []
+        for length in classes[k][::-1 if turn % 2 else 1].tolist():
+            taken = min(int(counts[length]), uses - place)
+            if taken:
+                counts[length] -= taken
+                place += taken
+                runs.append((place, length))
+        seats.append(runs)
+    found, steps = [], sorted({0, *(end for runs in seats for end, _ in runs)})
+    for start, end in zip(steps, steps[1:]):
+        lengths = sorted((next(length for last, length in runs if last > start) for runs in seats), reverse=True)
+        while len(lengths) and (len(lengths) == len(seats) or sum(lengths) > len(counts) - 1):
+            open_seats[lengths.pop()] += end - start
+        if lengths:
+            found.append((end - start, list(Counter(lengths).items())))
+    return found
 
 
 def configurations(counts: np.ndarray, capacity: int) -> list[Filling]:
-    """Fillings chosen one after the other and never revised; takes what they use from ``counts``.
+    """Fillings by the rounded linear program; takes what they use from ``counts``.
 
-    A round works on lengths that occur often enough for its filling to be used many times, so the
-    number of rounds doesn't depend on the number of documents.
+    Numbers of sequences are rounded down, and what that leaves is solved again while it fills at
+    least as many sequences as there are classes.
     """
-    fillings = []
-    demand = np.maximum(counts, 1).astype(float)
-    prices = (np.arange(capacity + 1) / capacity) ** 1.1  # long pieces first: short ones fit anywhere
-    for _ in range(ROUNDS):
-        lengths = np.flatnonzero(counts)
-        if not len(lengths):
+    found: list[Filling] = []
+    open_seats = np.zeros_like(counts)
+    for _ in range(PASSES):
+        classes = length_classes(counts, capacity)
+        if not classes:
+            break
+        demand = np.array([counts[lengths].sum() for lengths in classes])
+        sizes = np.array([counts[lengths] @ lengths for lengths in classes]) // demand
+        fillings, shares = fractional_fillings(sizes, demand, capacity)
+        if shares.sum() < len(classes):
             break
-        uses = max(1, int(counts.sum() / len(lengths) / 2))
-        lengths = lengths[counts[lengths] >= uses]
-        value = prices[lengths] / lengths
-        lengths = lengths[np.argsort(-value, kind="stable")[:PRICED_LENGTHS]]
-        filling = best_filling(lengths, prices[lengths], counts[lengths] // uses, capacity)
-        for i, copies in filling.items():
-            counts[lengths[i]] -= uses * copies
-            prices[lengths[i]] *= np.exp(-LEARNING_RATE * uses * copies / demand[lengths[i]])
-        fillings.append((uses, [(int(lengths[i]), copies) for i, copies in filling.items()]))
-    return fillings
+        for k in np.argsort(-shares, kind="stable"):
+            filling = fillings[k]
+            some = filling > 0
+            uses = min(int(shares[k]), int((demand[some] // filling[some]).min()))
+            if uses:
+                demand = demand - uses * filling
+                found += _filled(counts, open_seats, classes, filling, uses)
+    counts += open_seats
+    return found
 
 
 def best_fit(counts: np.ndarray, fillings: list[Filling], capacity: int) -> list[Filling]:
