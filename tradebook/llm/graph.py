@@ -14,6 +14,20 @@ from tradebook.session import shared_dir
 Comparison = Callable[[pd.Series], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
+def _with_lowest(edges: DataFrame, most: int) -> DataFrame:
+    """Adds ``low``, the smallest ``b`` that shares the row's ``a``.
+
+    Nodes with more than ``most`` edges are few, whatever the input. They are broadcast, and their
+    edges are spread over all tasks.
+    """
+    lowest = edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("rows"))
+    busy = lowest.where(F.col("rows") > most).select("a", F.col("low").alias("busy_low"))
+    dealt = edges.join(F.broadcast(busy), "a", "left").withColumn("salt", F.when(F.col("busy_low").isNull(), F.lit(0)).otherwise(
+        1 + F.pmod(F.xxhash64("b"), F.lit(1024))))
+    return (dealt.join(lowest.select("a", F.lit(0).cast("long").alias("salt"), "low"), ["a", "salt"], "left")
+            .select("a", "b", F.coalesce("busy_low", "low").alias("low")))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``a, b``); a component is named by its
     smallest node.
@@ -24,13 +38,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shared_dir(edges.sparkSession)
     edges = (edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .where("a > b").distinct().checkpoint())
-    seen = None
+    seen, parts = None, int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = max(1, 2 * edges.count() // parts)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(lowest, "a")
+        large = (_with_lowest(both, most).where("b > a")
+                 .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
+        small = (_with_lowest(large, most)
                  .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("edge"))
                  .select("edge.a", "edge.b").where("a > b").distinct())

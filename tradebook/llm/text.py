@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def helper_name(table: DataFrame) -> str:
+    """A column name that ``table`` does not have, whatever its case."""
+    return "_" * (1 + max(len(name) for name in table.columns))
+
+
 def whole_text(column: str | Column = "text") -> Column:
     """The text, with NULL as the empty text."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
