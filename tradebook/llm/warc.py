@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradebook.llm.text import whole_text
+from tradebook.operators.ordering import global_positions
 from tradebook.session import shared_dir
 
 FRAME_BYTES = 1 << 20
@@ -205,5 +206,7 @@ def read_archives(index: DataFrame) -> DataFrame:
                         rows.append([row[name] for name in names])
                     yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return index.select("bundle").distinct().mapInPandas(
+    numbered = global_positions(index.select("bundle").distinct(), [F.col("bundle")], "number")
+    each = numbered.repartitionById(max(1, numbered.count()), F.col("number").cast("int"))  # a task for each bundle
+    return each.select("bundle").mapInPandas(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
