@@ -8,10 +8,13 @@ salted groups still carry it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradebook.llm.text import SPACE, whole_text
+from tradebook.llm.text import SPACE, helper_name, whole_text
 from tradebook.session import shared_dir
 
 SALTS = 64
@@ -79,12 +82,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each text, all columns as they are."""
-    keys = (F.col("doc_id").alias("_id"), F.col("length").alias("_length"), F.col("text_sha256").alias("_digest"))
-    judged = (exact_duplicates(docs).groupBy(*keys)
-              .agg(F.bool_or("kept").alias("_kept"), F.count("*").alias("_rows")).checkpoint())
-    doc_id, length, digest = _identified(docs)
-    rest = docs.join(judged.where(~F.col("_kept")), doc_id.eqNullSafe(F.col("_id")) & (length == F.col("_length"))
-                     & (digest == F.col("_digest")), "left_anti")
-    if judged.where("_kept AND _rows > 1").isEmpty():
+    judged = (exact_duplicates(docs).groupBy("doc_id", "length", "text_sha256")
+              .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows")).checkpoint())
+    own, name = _identified(docs), helper_name(docs)
+    names = [f"{name}{k}" for k in range(len(own))]
+    dropped = judged.where("NOT kept").select("doc_id", "length", "text_sha256").toDF(*names)
+    same = [column.eqNullSafe(F.col(other)) for column, other in zip(own, names)]
+    rest = docs.join(dropped, reduce(and_, same), "left_anti")
+    if judged.where("kept AND rows > 1").isEmpty():
         return rest
-    return rest.withColumn("_digest", digest).dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    return rest.withColumn(name, own[-1]).dropDuplicates(["doc_id", name]).drop(name)

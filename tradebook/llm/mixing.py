@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradebook.llm.text import helper_name
 from tradebook.llm.tokens import token_count
 from tradebook.session import shared_dir
 
@@ -52,6 +53,11 @@ def share_out(budget: float, weights: list[float], most: list[float]) -> list[fl
     return given
 
 
+def takes_part(leaf: tuple, mix: Mix, depth: int = 0) -> bool:
+    """Whether every level of a leaf from ``depth`` on has a weight."""
+    return all(mix.weights.get(name, 1.0) > 0 for name in leaf[depth:])
+
+
 def leaf_budgets(tokens: dict[tuple, int], mix: Mix, budget: float, depth: int = 0) -> dict[tuple, float]:
     """Tokens to take from each leaf, given the tokens it has. Keys are paths of the tree."""
     if depth == len(LEVELS):
@@ -61,7 +67,8 @@ def leaf_budgets(tokens: dict[tuple, int], mix: Mix, budget: float, depth: int =
         children.setdefault(leaf[depth], {})[leaf] = count
     names = sorted(children)
     parts = share_out(budget, [mix.weights.get(name, 1.0) for name in names],
-                      [float(mix.epochs * sum(children[name].values())) for name in names])
+                      [float(mix.epochs * sum(count for leaf, count in children[name].items() if takes_part(leaf, mix, depth + 1)))
+                       for name in names])
     found: dict[tuple, float] = {}
     for name, part in zip(names, parts):
         found |= leaf_budgets(children[name], mix, part, depth + 1)
@@ -138,7 +145,8 @@ def mixed_documents(docs: DataFrame, mix: Mix, tokenizer: str) -> DataFrame:
 def mix_sources(docs: DataFrame, mix: Mix, tokenizer: str) -> DataFrame:
     """The rows of ``docs`` that the mixture takes, once for each epoch, all columns as they are."""
     limits = leaf_limits(_counted(docs, mix, tokenizer), mix)
-    limits = limits.toDF(*(f"_{c}" for c in limits.columns))
-    same = [column == F.col(f"_{name}") for name, column in _levels(mix).items()]
-    taken = docs.join(F.broadcast(limits), same).withColumn("_epoch", F.explode(_epochs(mix, F.col("_whole"), F.col("_cut"))))
-    return taken.select(*docs.columns)
+    helper = helper_name(docs)
+    limits = limits.toDF(*(f"{helper}{name}" for name in limits.columns))
+    same = [column == F.col(f"{helper}{name}") for name, column in _levels(mix).items()]
+    epochs = _epochs(mix, F.col(f"{helper}whole"), F.col(f"{helper}cut"))
+    return docs.join(F.broadcast(limits), same).withColumn(helper, F.explode(epochs)).select(*docs.columns)
