@@ -1,9 +1,8 @@
-"""Quality rules: statistics of each text, judged by fixed bounds, by limits on repetition and by an
-isolation forest.
+"""Quality rules: statistics of each text, judged by fixed bounds and by isolation forests.
 
-The forest splits random samples of the statistics at random places. A document that random splits
-cut off after few steps is unlike the rest. How unlike a document may be, and how large a share of
-its lines and words may be repeated, is set from labelled rows.
+A forest splits random samples of the statistics at random places. A document that random splits
+cut off after few steps is unlike the rest. One forest knows symbols and the length of words, the
+other repeated lines and words. How unlike a document may be is set from labelled rows.
 """
 
 from __future__ import annotations
@@ -29,8 +28,8 @@ TREES = 200
 TREE_ROWS = 64
 SAMPLE_ROWS = 20_000
 LIMIT_STEPS = 10_000  # limits are whole multiples of one part in so many
-# Share of the labelled good documents that each measure must keep; together they keep 99.5 %.
-GOOD_KEPT = {"anomaly": 0.997, "repeated_lines": 0.999, "repeated_words": 0.999}
+# Share of the labelled good documents that each forest must keep; together they keep 99.5 %.
+GOOD_KEPT = {"anomaly": 0.997, "repetition": 0.998}
 
 _SYMBOLS = re.compile(rb"[#*$%&|<>]")
 _SPACES = re.compile(rb"[\x20\x09-\x0D]")
@@ -63,14 +62,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             .mapInArrow(counted, "doc_id long, " + ", ".join(f"{name} long" for name in COUNTS)))
 
 
-def features(rows: pd.DataFrame) -> np.ndarray:
-    """Symbols for each character of a word, and the mean length of words.
-
-    Repetition has limits of its own (:func:`measured`): splits tell a value from the sampled ones but
-    not how far beyond them it lies, so a forest takes 80 % repeated lines for no odder than 30 %.
-    """
+def features(rows: pd.DataFrame) -> dict[str, np.ndarray]:
+    """What each forest knows of a text: symbols for each character of a word and the mean length of
+    words, and the shares of its lines and words that are repeated."""
     chars = np.maximum(rows["word_chars"], 1)
-    return np.column_stack([rows["n_symbols"] / chars, chars / np.maximum(rows["n_words"], 1)])
+    return {"anomaly": np.column_stack([rows["n_symbols"] / chars, chars / np.maximum(rows["n_words"], 1)]),
+            "repetition": np.column_stack([rows["n_dup_lines"] / np.maximum(rows["n_lines"], 1),
+                                           rows["n_repeat_words"] / np.maximum(rows["n_words"], 1)])}
 
 
 def _usual_path(rows: np.ndarray | float) -> np.ndarray:
@@ -98,15 +96,21 @@ class IsolationForest:
         return 2.0 ** (-total / max(1, len(self.trees)) / max(float(_usual_path(self.rows)), 1e-9))
 
 
-def grow_forest(x: np.ndarray, seed: int = 5) -> IsolationForest:
-    """Grows :data:`TREES` trees, each on :data:`TREE_ROWS` random rows of ``x``."""
+def grow_forest(x: np.ndarray, shares: bool = False, seed: int = 5) -> IsolationForest:
+    """Grows :data:`TREES` trees, each on :data:`TREE_ROWS` random rows of ``x``.
+
+    Splits fall between the least and greatest value of a node's rows. Such a tree doesn't tell how far a
+    value lies beyond all sampled ones, so splits of ``shares`` fall anywhere in the node's part of the
+    range from 0 to 1: the farther from the rest, the sooner a value is cut off.
+    """
     random, trees, size = np.random.default_rng(seed), [], min(TREE_ROWS, len(x))
     for _ in range(TREES if size > 1 else 0):
         nodes: list[list[float]] = [[-1, 0, 0, 0]]
-        waiting = [(0, x[random.choice(len(x), size, replace=False)], 0)]
+        waiting = [(0, x[random.choice(len(x), size, replace=False)], 0, np.zeros(x.shape[1]), np.ones(x.shape[1]))]
         while waiting:
-            node, rows, depth = waiting.pop()
-            low, high = rows.min(axis=0), rows.max(axis=0)
+            node, rows, depth, low, high = waiting.pop()
+            if not shares and len(rows):
+                low, high = rows.min(axis=0), rows.max(axis=0)
             varied = np.flatnonzero(high > low)
             if len(rows) < 2 or not len(varied) or depth >= np.ceil(np.log2(size)):
                 nodes[node][3] = depth + float(_usual_path(len(rows)))
@@ -115,7 +119,9 @@ def grow_forest(x: np.ndarray, seed: int = 5) -> IsolationForest:
             place = random.uniform(low[feature], high[feature])
             right = rows[:, feature] >= place
             nodes[node][:3] = feature, place, len(nodes)
-            waiting += [(len(nodes), rows[~right], depth + 1), (len(nodes) + 1, rows[right], depth + 1)]
+            cut = np.arange(len(low)) == feature
+            waiting += [(len(nodes), rows[~right], depth + 1, low, np.where(cut, place, high)),
+                        (len(nodes) + 1, rows[right], depth + 1, np.where(cut, place, low), high)]
             nodes += [[-1, 0, 0, 0], [-1, 0, 0, 0]]
         feature, place, child, path = map(np.array, zip(*nodes))
         trees.append((feature.astype(int), place, child.astype(int), path))
@@ -125,29 +131,28 @@ def grow_forest(x: np.ndarray, seed: int = 5) -> IsolationForest:
 def _sample(rows: DataFrame, most: int) -> pd.DataFrame:
     share = min(1.0, most / max(1, rows.count()))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(1 << 30)) / float(1 << 30)
-    return rows.where(draw < share).limit(most).toPandas().sort_values(list(COUNTS))
+    return rows.where(draw < 2 * share).orderBy(draw, *COUNTS).limit(most).toPandas().sort_values(list(COUNTS))
 
 
-def measured(rows: pd.DataFrame, forest: IsolationForest) -> pd.DataFrame:
-    """``rows`` with the measures of :data:`GOOD_KEPT`, each from 0 to 1."""
-    return rows.assign(anomaly=forest.score(features(rows)),
-                       repeated_lines=rows["n_dup_lines"] / np.maximum(rows["n_lines"], 1),
-                       repeated_words=rows["n_repeat_words"] / np.maximum(rows["n_words"], 1))
+def measured(rows: pd.DataFrame, forests: dict[str, IsolationForest]) -> pd.DataFrame:
+    """``rows`` with the score of each forest, from 0 to 1."""
+    return rows.assign(**{name: forests[name].score(x) for name, x in features(rows).items()})
 
 
-def fit(statistics: DataFrame, labels: DataFrame) -> tuple[IsolationForest, dict[str, float]]:
-    """Grows the forest on at most :data:`SAMPLE_ROWS` documents and sets the limit of each measure from
+def fit(statistics: DataFrame, labels: DataFrame) -> tuple[dict[str, IsolationForest], dict[str, float]]:
+    """Grows the forests on at most :data:`SAMPLE_ROWS` documents and sets the limit of each score from
     all labelled ones: the lowest that keeps :data:`GOOD_KEPT` of the good.
 
     Documents that the fixed bounds drop take no part. Without labels everything is within the limits.
     """
     rest = statistics.where(~base_failed())
-    forest = grow_forest(features(_sample(rest, SAMPLE_ROWS)))
+    sampled = features(_sample(rest, SAMPLE_ROWS))
+    forests = {name: grow_forest(x, shares=name == "repetition") for name, x in sampled.items()}
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long")).distinct()
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield measured(batch, forest)[list(GOOD_KEPT)]
+            yield measured(batch, forests)[list(GOOD_KEPT)]
 
     known = (rest.join(good, "doc_id", "left_semi").select(*COUNTS)
              .mapInPandas(scored, ", ".join(f"{name} double" for name in GOOD_KEPT)))
@@ -158,7 +163,7 @@ def fit(statistics: DataFrame, labels: DataFrame) -> tuple[IsolationForest, dict
     for name, rows in counts.groupby("name"):
         enough = rows["count"].cumsum() >= GOOD_KEPT[name] * rows["count"].sum()
         limits[name] = float(rows["step"][enough].iloc[0]) / LIMIT_STEPS
-    return forest, limits
+    return forests, limits
 
 
 def base_failed():
@@ -168,15 +173,15 @@ def base_failed():
 
 
 def judged_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, :data:`COUNTS`, ``base_failed``, the measures of :data:`GOOD_KEPT` and ``kept`` for every
+    """``doc_id``, :data:`COUNTS`, ``base_failed``, the scores of :data:`GOOD_KEPT` and ``kept`` for every
     row of ``docs``."""
     shared_dir(docs.sparkSession)
     statistics = text_statistics(docs).checkpoint()
-    forest, limits = fit(statistics, labels)
+    forests, limits = fit(statistics, labels)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield measured(batch, forest)
+            yield measured(batch, forests)
 
     columns = ", ".join([f"{name} long" for name in COUNTS] + ["base_failed boolean"] + [f"{name} double" for name in GOOD_KEPT])
     rows = (statistics.withColumn("base_failed", base_failed()).select("doc_id", *COUNTS, "base_failed")
