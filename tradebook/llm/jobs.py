@@ -63,8 +63,9 @@ def judged_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
-    """The verdict on the url of every page."""
-    return urls.judged_urls(read_table(spark, root, "pages"))
+    """The verdict on the url of every page; addresses that only mirror others are on the block list."""
+    pages = read_table(spark, root, "pages")
+    return urls.judged_urls(pages, urls.mirrored_urls(pages))
 
 
 def near_vectors(spark: SparkSession, root: str) -> DataFrame:

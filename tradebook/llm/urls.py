@@ -3,7 +3,8 @@
 The first filter of the cascade holds the listed keys, the second those unlisted keys of the corpus
 that the first lets through by mistake, the third the listed keys that the second lets through, and
 so on until no mistake is left. For every key of the corpus the first filter that says no decides,
-so membership is exact without a join, at a few bits for each listed key.
+so membership is exact without a join, at a few bits for each listed key. A long list is split by
+hash into several cascades.
 """
 
 from __future__ import annotations
@@ -29,8 +30,7 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-# Words in a host name that put the host on the block list.
-BLOCKED_WORDS = ("adult", "ads", "bets", "casino", "pills", "spam")
+MIRRORED_BYTES = 1000  # shorter pages are often alike without being copies
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -80,8 +80,6 @@ def filter_cascade(keys: DataFrame) -> list[tuple[Column, int]]:
     levels: list[tuple[Column, int]] = []
     while count := inside.count():
         size = 64 * -(-count * KEY_BITS // 64)
-        if size > 8 * MAX_FILTER_BYTES:
-            raise ValueError(f"{count} listed keys need more than {MAX_FILTER_BYTES} bytes; join them instead")
         words = bloom_filter(inside, len(levels), size).checkpoint().scalar()
         passed = outside.where(_held(words, F.col("key"), len(levels), size)).checkpoint()
         levels.append((words, size))
@@ -98,21 +96,54 @@ def is_listed(key: Column, levels: list[tuple[Column, int]]) -> Column:
     return verdict
 
 
-def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
-                blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
+def _part(key: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("part"), key), F.lit(parts))
+
+
+def filter_cascades(keys: DataFrame) -> list[list[tuple[Column, int]]]:
+    """A cascade for each part of ``keys``, so that no filter is much larger than ``MAX_FILTER_BYTES``."""
+    parts = max(1, -(-keys.where("listed").count() * KEY_BITS // (8 * MAX_FILTER_BYTES)))
+    return [filter_cascade(keys.where(_part(F.col("key"), parts) == part)) for part in range(parts)]
+
+
+def is_on_list(key: Column, cascades: list[list[tuple[Column, int]]]) -> Column:
+    """Whether a key of the corpus is on a list that may have several cascades."""
+    verdict = is_listed(key, cascades[0])
+    for part, levels in enumerate(cascades[1:], 1):
+        verdict = F.when(_part(key, len(cascades)) == part, is_listed(key, levels)).otherwise(verdict)
+    return verdict
+
+
+def mirrored_urls(pages: DataFrame) -> DataFrame:
+    """``key`` (host and path) of the addresses that only serve copies: each of their pages has
+    ``MIRRORED_BYTES`` or more and equals one with a smaller id at another address."""
+    host, path = host_and_path(pages["url"])
+    rows = pages.where("page_id IS NOT NULL").select(
+        F.col("page_id").cast("long").alias("page_id"), F.concat(host, path).alias("key"),
+        F.when(F.octet_length("html") >= MIRRORED_BYTES, F.sha2(F.col("html").cast("binary"), 256)).alias("digest"))
+    by_page = rows.groupBy("digest", "key").agg(F.min("page_id").alias("first")).checkpoint()
+    origin = by_page.where("digest IS NOT NULL").groupBy("digest").agg(F.min_by("key", "first").alias("origin"), F.count("*").alias("keys"))
+    copies = by_page.join(origin.where("keys > 1"), "digest", "left").select(
+        "key", (F.col("origin").isNotNull() & (F.col("origin") != F.col("key"))).alias("copy"))
+    return copies.groupBy("key").agg(F.bool_and("copy").alias("copies")).where("copies AND key <> ''").select("key")
+
+
+def judged_urls(pages: DataFrame, blocked: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every row of ``pages``.
 
-    The longest rule that fits decides. Without one, a page is blocked if its host is on the block
-    list: the hosts of the corpus with one of ``blocked_words`` in their name.
+    The longest rule that fits decides. Without one, a page is blocked if the ``key`` of its address, host
+    and path in one text, is in the table ``blocked``.
     """
     shared_dir(pages.sparkSession)
     host, path = host_and_path(pages["url"])
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
-    named = F.arrays_overlap(F.split("key", r"[.\-]"), F.array(*map(F.lit, blocked_words)))
-    hosts = rows.select(F.col("host").alias("key")).distinct().withColumn("listed", named).checkpoint()
-    levels = filter_cascade(hosts)
+    key = F.concat("host", "path")
+    listed = blocked.select("key").distinct().withColumn("listed", F.lit(True))
+    keys = (rows.select(key.alias("key")).distinct().join(listed, "key", "left")
+            .select("key", F.coalesce("listed", F.lit(False)).alias("listed")).checkpoint())
+    cascades = filter_cascades(keys)
     rule = matching_rule(F.col("host"), F.col("path"), rules)
-    otherwise = F.when(is_listed(F.col("host"), levels), "block").otherwise("allow")
+    otherwise = F.when(is_on_list(key, cascades), "block").otherwise("allow")
     return rows.withColumn("_rule", rule).select(
         "page_id", "host", "path", F.col("_rule.rule").alias("rule"),
         F.coalesce("_rule.verdict", otherwise).alias("verdict"))
