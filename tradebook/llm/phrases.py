@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ SAMPLED = 100  # one document in so many shows which beginnings are too common f
 RANK_PARTS = 64
 
 _PIECE_ENDS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
-_BLOCK = "bucket long, lang string, words binary, edges binary, width int, weights binary"
+_BLOCK = "bucket long, lang string, words binary, width int, edges binary"
 _PHRASE = "lang string, phrase string, words int, count long"
 
 
@@ -174,6 +175,18 @@ def common_beginnings(docs: DataFrame, bits: np.ndarray, buckets: int, chunk: in
     return [np.sort(common["code"][common["length"] == n].to_numpy(np.int64).view(np.uint64)) for n in range(LONGEST - 2)]
 
 
+def _pressed(rows: np.ndarray, width: int) -> bytes:
+    """Sorted rows of small numbers, column by column, the low bytes of all before the high ones."""
+    columns = rows[np.lexsort(rows.T[::-1])].T.astype(f"<u{width}")
+    return zstandard.ZstdCompressor(level=3).compress(columns.reshape(-1, 1).view(np.uint8).T.tobytes())
+
+
+def _spread(pressed: bytes, width: int) -> np.ndarray:
+    """The columns that :func:`_pressed` took."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(pressed), np.uint8).reshape(width, -1)
+    return planes.T.copy().view(f"<u{width}").reshape(LONGEST + 1, -1)
+
+
 def packed_edges(docs: DataFrame, bits: np.ndarray, buckets: int, common: list[np.ndarray],
                  chunk: int = CHUNK_WORDS) -> DataFrame:
     """Weighted edges in blocks. Bucket ``d * buckets + b`` has edges that agree in ``d + 2`` words."""
@@ -197,11 +210,11 @@ def packed_edges(docs: DataFrame, bits: np.ndarray, buckets: int, common: list[n
             for part in np.split(order, cuts[1:]):
                 used, numbers = np.unique(edges[distinct[part]], return_inverse=True)
                 # Number 0 ends an edge; it is left out of the words and always there in the numbers.
-                numbers = numbers.reshape(-1, LONGEST) + (used[0] != 0)
-                width = 2 if len(used) < 1 << 16 else 4
-                rows.append((int(bucket[part[0]]), lang, b" ".join(words[n] for n in used if n),
-                             numbers.T.astype(f"<u{width}").tobytes(), width, weights[part].tobytes()))
-            kinds = (pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.int32(), pa.binary())
+                numbers = np.column_stack([numbers.reshape(-1, LONGEST) + (used[0] != 0), weights[part]])
+                width = 2 if numbers.max() < 1 << 16 else 4
+                named = zstandard.ZstdCompressor(level=3).compress(b" ".join(words[n] for n in used if n))
+                rows.append((int(bucket[part[0]]), lang, named, width, _pressed(numbers, width)))
+            kinds = (pa.int64(), pa.string(), pa.binary(), pa.int32(), pa.binary())
             for start in range(0, len(rows), 64):
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows[start:start + 64]), kinds)],
                                       [name.split()[0] for name in _BLOCK.split(", ")])
@@ -213,10 +226,12 @@ def _unpacked(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[bytes]
     """Edges, weights and words of blocks, with one number for each word."""
     numbers: dict[bytes, int] = {b"": 0}
     edges, weights = [], []
-    for words, packed, width, weight in zip(blocks["words"], blocks["edges"], blocks["width"], blocks["weights"]):
-        own = np.array([0, *(numbers.setdefault(word, len(numbers)) for word in words.split(b" "))], np.int64)
-        edges.append(own[np.frombuffer(packed, f"<u{width}").reshape(LONGEST, -1)])
-        weights.append(np.frombuffer(weight, np.uint32))
+    for words, pressed, width in zip(blocks["words"], blocks["edges"], blocks["width"]):
+        own = zstandard.ZstdDecompressor().decompress(words).split(b" ")
+        own = np.array([0, *(numbers.setdefault(word, len(numbers)) for word in own)], np.int64)
+        columns = _spread(pressed, width)
+        edges.append(own[columns[:-1]])
+        weights.append(columns[-1])
     return np.concatenate(edges, axis=1), np.concatenate(weights).astype(np.int64), list(numbers)
 
 
