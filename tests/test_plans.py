@@ -44,7 +44,7 @@ def test_upsert_in_any_batch_size_equals_the_journal(spark, odd, tmp_path, batch
 
 def test_upsert_job_merges_into_stored_trades(spark, data_root, monkeypatch):
     results, merge = [], upsert.journal_upsert
-    monkeypatch.setattr(upsert, "journal_upsert", lambda *args: results.append(merge(*args)) or results[-1])
+    monkeypatch.setattr(upsert, "journal_upsert", lambda *args, **more: results.append(merge(*args, **more)) or results[-1])
     journal = jobs.journal_upsert(spark, f"{data_root}/sf0.001")
     assert results[0].batches > 1
     assert oracle.rows_of(journal) == oracle.rows_of(jobs.typed_journal(spark, f"{data_root}/sf0.001"))
@@ -184,3 +184,24 @@ def test_upsert_and_refresh_without_usable_trades(spark, tmp_path):
 
 def test_buckets_grow_with_the_rows(spark):
     assert store.buckets_for(spark.range(10)) < store.buckets_for(spark.range(40 * store.ROWS_PER_BUCKET))
+
+
+def test_growing_batches_double(spark, data_root, tmp_path):
+    exports, rows = read_landed(spark, f"{data_root}/sf0.001")
+    staged = f"{tmp_path}/s"
+    many = upsert.plan_batches(spark, exports, rows, f"{tmp_path}/none", 2, staged, growing=True)
+    sizes = [r["count"] for r in spark.read.parquet(f"{staged}/exports").groupBy("batch").count().orderBy("batch").collect()]
+    assert len(sizes) == many > 2 and sizes[:-1] == [2 << k for k in range(many - 1)]
+
+
+def test_small_batches_read_only_what_they_changed(spark, tmp_path):
+    """One trade of many changes: the report sees its bucket alone."""
+    import datetime as dt
+
+    table, at = f"{tmp_path}/journal", dt.datetime(2021, 1, 1)
+    exports = spark.createDataFrame([(e, at + dt.timedelta(days=e)) for e in (1, 2)], "export_id long, exported_at timestamp_ntz")
+    first = spark.createDataFrame([(1, i, [str(i)]) for i in range(1, 400)], JOURNAL_ROWS_SCHEMA)
+    upsert.merge_batch(spark, exports, first, table, batch_id=0)
+    upsert.merge_batch(spark, exports, spark.createDataFrame([(2, 1, ["7"])], JOURNAL_ROWS_SCHEMA), table, batch_id=1)
+    change = stream_ingest.committed_change(spark, table, 1)
+    assert change.before.count() == change.after.count() < 100 and change.journal.count() == 399

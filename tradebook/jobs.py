@@ -407,7 +407,7 @@ def view_drop(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {views.CURVE_VIEW}")
 
 
-# Sheet rows that one batch of a ready-made load merges, on average, and the batches it takes if it can.
+# Sheet rows that a micro-batch of a ready-made load merges, on average, and the batches a load takes if it can.
 BATCH_ROWS = 20_000_000
 BATCHES = 4
 
@@ -419,11 +419,11 @@ def _per_batch(parts: int, rows: int) -> int:
 
 
 def journal_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merges every landed export into a stored journal in landing-order batches."""
+    """Merges every landed export into a stored journal in landing-order batches that double in size."""
     base = run_dir(spark, "journal_upsert")
     exports, rows = read_landed(spark, root)
-    per_batch = _per_batch(exports.count(), rows.count())
-    result = upsert.journal_upsert(spark, exports, rows, f"{base}/journal", per_batch, f"{base}/staging")
+    first = -(-exports.count() // ((1 << BATCHES) - 1))
+    result = upsert.journal_upsert(spark, exports, rows, f"{base}/journal", max(1, first), f"{base}/staging", growing=True)
     return result.journal
 
 

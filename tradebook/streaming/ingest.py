@@ -9,11 +9,12 @@ batch id: a batch replayed after a restart is recognised and skipped.
 A row may land before its export is listed. It waits in a folder that the commit names, and is
 merged with the first batch after the export appears.
 
-Optional report maintainers run after each merge with the journal before and after it.
+Optional report maintainers run after each merge with the part of the journal that it rewrote.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from collections.abc import Callable
 
@@ -26,7 +27,19 @@ from tradebook.schema import JOURNAL_ROWS_SCHEMA
 from tradebook.sources import store
 
 Exports = DataFrame | Callable[[], DataFrame]
-ReportHook = Callable[[SparkSession, DataFrame | None, DataFrame, int], None]
+
+
+@dataclasses.dataclass
+class Change:
+    """The buckets of the journal that a commit rewrote, before (None: there was no journal) and after it,
+    and the whole journal since."""
+
+    before: DataFrame | None
+    after: DataFrame
+    journal: DataFrame
+
+
+ReportHook = Callable[[SparkSession, Change, int], None]
 
 
 def _listed(exports: Exports) -> DataFrame:
@@ -45,14 +58,16 @@ def read_rows_stream(spark: SparkSession, folder: str, file_glob: str | None = N
     return reader.parquet(folder)
 
 
-def _snapshots_around(spark: SparkSession, table_dir: str, batch_id: int):
-    """(journal before, journal after) the commit of ``batch_id``; None when not committed."""
+def committed_change(spark: SparkSession, table_dir: str, batch_id: int) -> Change | None:
+    """What the commit of ``batch_id`` changed; None when not committed."""
     log = store.commits(spark, table_dir)
     mine = log.where(F.col("batch_id") == batch_id).collect()
     if not mine:
         return None
     prior = log.where(F.col("seq") == mine[0]["seq"] - 1).collect()
-    return store.snapshot_of(spark, prior[0] if prior else None), store.snapshot_of(spark, mine[0])
+    old, new = prior[0] if prior else None, mine[0]
+    return Change(store.snapshot_of(spark, old, other_than=new), store.snapshot_of(spark, new, other_than=old),
+                  store.snapshot_of(spark, new))
 
 
 def _merge_listed(exports: DataFrame, rows: DataFrame | None, table_dir: str, batch_id: int | None,
@@ -80,15 +95,14 @@ def start_journal_stream(rows_stream: DataFrame, exports: Exports, table_dir: st
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        around = _snapshots_around(spark, table_dir, batch_id)
-        if around is None:
+        change = committed_change(spark, table_dir, batch_id)
+        if change is None:
             _merge_listed(_listed(exports), batch, table_dir, batch_id, bucket_count)
-            around = _snapshots_around(spark, table_dir, batch_id)
-        before, after = around
+            change = committed_change(spark, table_dir, batch_id)
         # Each report skips batches it already committed, so a replay after a stop
         # completes whatever the interrupted batch left undone.
         for hook in hooks or []:
-            hook(spark, before, after, batch_id)
+            hook(spark, change, batch_id)
 
     writer = rows_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     if processing_time:
@@ -115,5 +129,5 @@ def ingest_available(rows_stream: DataFrame, exports: Exports, table_dir: str, c
             batch_id = -2 - last["seq"]
             _merge_listed(listed, None, table_dir, batch_id, bucket_count)
             for hook in hooks or []:
-                hook(spark, *_snapshots_around(spark, table_dir, batch_id), batch_id)
+                hook(spark, committed_change(spark, table_dir, batch_id), batch_id)
     return store.read_journal(spark, table_dir)

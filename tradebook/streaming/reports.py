@@ -1,21 +1,21 @@
 """Report tables kept current as the journal stream merges new versions.
 
-After each micro-batch, the trades whose stored version changed are found by comparing the
-journal snapshots before and after the merge. Only the report keys they touch (closing
-months, third-leg sell dates), old and new, are recomputed from the new journal and
-replaced in the report table; every other key is kept. Report tables are bounded by the
+After each micro-batch, the trades whose stored version changed are found in the buckets that
+the merge rewrote. Their old values are taken out of the report and their new ones added, so
+the work grows with the micro-batch and not with the journal. Report tables are bounded by the
 calendar, and the curve's ordered windows run over the daily table only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradebook.functions import calendar as cal
-from tradebook.operators import curves, enrich, reports
+from tradebook.operators import curves, enrich
 from tradebook.schema import KEPT_COLUMNS
 from tradebook.sources import store
+from tradebook.streaming.ingest import Change
 
 
 def changed_versions(before: DataFrame | None, after: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -27,68 +27,81 @@ def changed_versions(before: DataFrame | None, after: DataFrame) -> tuple[DataFr
     return changed, previous
 
 
-def _touched(changed: DataFrame, previous: DataFrame | None, key: Column, name: str) -> DataFrame:
-    def keys(df: DataFrame) -> DataFrame:
-        return enrich.closed(enrich.enrich(df.select(*KEPT_COLUMNS))).select(key.alias(name))
-    touched = keys(changed)
-    if previous is not None:
-        touched = touched.unionByName(keys(previous))
-    return touched.distinct()
+def _enriched(versions: DataFrame) -> DataFrame:
+    return enrich.enrich(versions.select(*KEPT_COLUMNS))
 
 
-def _on_touched(df: DataFrame, key: Column, touched: DataFrame, name: str, how: str) -> DataFrame:
-    # Touched keys are bounded by the calendar, so the key table is broadcast.
-    keys = F.broadcast(touched.withColumnRenamed(name, "_k"))
-    return df.join(keys, key.eqNullSafe(F.col("_k")), how).drop("_k")
-
-
-def _replace_keys(old: DataFrame | None, recomputed: DataFrame, touched: DataFrame, name: str) -> DataFrame:
-    if old is None:
-        return recomputed
-    return _on_touched(old, F.col(name), touched, name, "left_anti").unionByName(recomputed)
-
-
-def _touched_trades(after: DataFrame, key: Column, touched: DataFrame, name: str) -> DataFrame:
-    """Enriched trades of the new journal whose report key was touched, before aggregating."""
-    return _on_touched(enrich.enrich(after.select(*KEPT_COLUMNS)), key, touched, name, "left_semi")
-
-
-class MonthlyReturnMaintainer:
-    """Keeps ``sum_profit_per_month`` per closing month current under ``report_dir``."""
+class _Maintainer:
+    """Keeps a report table under ``report_dir``; a batch that it has committed is skipped."""
 
     def __init__(self, report_dir: str):
         self.report_dir = report_dir
 
-    def __call__(self, spark: SparkSession, before: DataFrame | None, after: DataFrame, batch_id: int) -> None:
+    def __call__(self, spark: SparkSession, change: Change, batch_id: int) -> None:
         if store.committed_batches(spark, self.report_dir).where(F.col("batch_id") == batch_id).count():
             return
-        changed, previous = changed_versions(before, after)
-        month = cal.month_key(F.col("sell_datetime"))
-        touched = _touched(changed, previous, month, "month_of_date")
-        fresh = reports.monthly_return(_touched_trades(after, month, touched, "month_of_date"))
-        table = _replace_keys(store.read_snapshot(spark, self.report_dir), fresh, touched, "month_of_date")
-        store.write_table(table, self.report_dir, batch_id=batch_id)
+        changed, previous = changed_versions(change.before, change.after)
+        stored = store.read_snapshot(spark, self.report_dir)
+        store.write_table(self.updated(stored, changed, previous, change.journal), self.report_dir, batch_id=batch_id)
+
+
+class MonthlyReturnMaintainer(_Maintainer):
+    """Keeps ``sum_profit_per_month`` per closing month current, with the number of its trades."""
+
+    def updated(self, stored: DataFrame | None, changed: DataFrame, previous: DataFrame | None, _: DataFrame) -> DataFrame:
+        def months(versions: DataFrame, sign: int) -> DataFrame:
+            return enrich.closed(_enriched(versions)).select(
+                cal.month_key(F.col("sell_datetime")).alias("month_of_date"),
+                (sign * F.col("profit_total")).alias("sum_profit_per_month"), F.lit(sign).cast("long").alias("trades"))
+
+        rows = months(changed, 1)
+        if previous is not None:
+            rows = rows.unionByName(months(previous, -1))
+        if stored is not None:
+            rows = rows.unionByName(stored)
+        return (rows.groupBy("month_of_date").agg(F.sum("sum_profit_per_month").alias("sum_profit_per_month"), F.sum("trades").alias("trades"))
+                .where("trades > 0"))
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return store.read_snapshot(spark, self.report_dir).orderBy(F.col("month_of_date").asc_nulls_last())
+        return (store.read_snapshot(spark, self.report_dir).select("month_of_date", "sum_profit_per_month")
+                .orderBy(F.col("month_of_date").asc_nulls_last()))
+
 
+class WinRateCurveMaintainer(_Maintainer):
+    """Keeps the daily close table current; the curve is derived from it.
 
-class WinRateCurveMaintainer:
-    """Keeps the daily close table current under ``report_dir``; the curve is derived from it."""
+    The latest trade of a day cannot be taken out of it like a count. A day that loses its latest trade is
+    counted again from the journal.
+    """
 
     def __init__(self, report_dir: str, n: int = 10):
-        self.report_dir = report_dir
+        super().__init__(report_dir)
         self.n = n
 
-    def __call__(self, spark: SparkSession, before: DataFrame | None, after: DataFrame, batch_id: int) -> None:
-        if store.committed_batches(spark, self.report_dir).where(F.col("batch_id") == batch_id).count():
-            return
-        changed, previous = changed_versions(before, after)
-        day = F.col(curves.DAY)
-        touched = _touched(changed, previous, day, curves.DAY)
-        fresh = curves.daily_closes(_touched_trades(after, day, touched, curves.DAY))
-        table = _replace_keys(store.read_snapshot(spark, self.report_dir), fresh, touched, curves.DAY)
-        store.write_table(table, self.report_dir, batch_id=batch_id)
+    def updated(self, stored: DataFrame | None, changed: DataFrame, previous: DataFrame | None, journal: DataFrame) -> DataFrame:
+        rows = curves.daily_closes(_enriched(changed))
+        if stored is None or previous is None:
+            return rows
+        gone = enrich.closed(_enriched(previous))
+        key = F.struct(F.col(curves.DAY).alias("day"), F.col("trade_id"))
+        lost = gone.select(key.alias("lost"))
+        days = stored.select(F.struct(F.col(curves.DAY).alias("day"), F.col("_latest.trade_id").alias("trade_id")).alias("latest"))
+        stale = days.join(lost, days["latest"].eqNullSafe(lost["lost"]), "left_semi").select(F.struct("latest.day").alias("stale")).checkpoint()
+        day = F.struct(F.col(curves.DAY).alias("day"))
+
+        def on_stale_days(table: DataFrame, how: str) -> DataFrame:
+            return table.join(F.broadcast(stale), day.eqNullSafe(F.col("stale")), how)  # at most one row for each date
+
+        counts = ("won_on_day", "closed_on_day", "daily_profit")
+        less = curves.daily_closes(gone).withColumns({name: -F.col(name) for name in counts} | {"_latest": F.lit(None).cast(stored.schema["_latest"].dataType)})
+        at = F.col("_latest.sell_datetime")
+        order = F.when(F.col("_latest").isNotNull(), F.struct(at.isNull(), at, F.col("_latest.trade_id")))
+        summed = (on_stale_days(stored.unionByName(rows).unionByName(less), "left_anti").groupBy(curves.DAY)
+                  .agg(*[F.sum(name).alias(name) for name in counts], F.max_by("_latest", order).alias("_latest"))
+                  .where("closed_on_day > 0"))
+        if stale.isEmpty():
+            return summed
+        return summed.unionByName(curves.daily_closes(on_stale_days(_enriched(journal), "left_semi")))
 
     def result(self, spark: SparkSession) -> DataFrame:
         return curves.win_rate_curve_from_daily(store.read_snapshot(spark, self.report_dir), self.n)
