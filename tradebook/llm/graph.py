@@ -24,7 +24,8 @@ def _with_lowest(edges: DataFrame, most: int) -> DataFrame:
     busy = lowest.where(F.col("rows") > most).select("a", F.col("low").alias("busy_low"))
     dealt = edges.join(F.broadcast(busy), "a", "left").withColumn("salt", F.when(F.col("busy_low").isNull(), F.lit(0)).otherwise(
         1 + F.pmod(F.xxhash64("b"), F.lit(1024))))
-    return (dealt.join(lowest.select("a", F.lit(0).cast("long").alias("salt"), "low"), ["a", "salt"], "left")
+    no_salt = F.least("rows", F.lit(0)).alias("salt")  # a plain 0 would make Spark deal the join by node alone
+    return (dealt.join(lowest.select("a", no_salt, "low"), ["a", "salt"], "left")
             .select("a", "b", F.coalesce("busy_low", "low").alias("low")))
 
 
