@@ -13,7 +13,20 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradebook.operators import audit, campaigns, curves, enrich, history, ingest, reconcile, reports, sectors
+from tradebook.operators import (
+    audit,
+    campaigns,
+    curves,
+    enrich,
+    exposure,
+    history,
+    ingest,
+    outcomes,
+    reconcile,
+    reports,
+    restore,
+    sectors,
+)
 from tradebook.plans import refresh, upsert
 from tradebook.schema import KEPT_COLUMNS
 from tradebook.session import run_dir
@@ -349,6 +362,50 @@ def payload_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.payload_reconciliation(_parsed_pages(spark, root, "payload_reconciliation"), *read_landed(spark, root))
 
 
+def monthly_return_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a month's reported profit."""
+    return history.monthly_return_revisions(*read_landed(spark, root))
+
+
+def portfolio_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Capital in positions on every day."""
+    return exposure.portfolio_exposure(_trades(spark, root))
+
+
+def ticker_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """The listed ticker that each unlisted journal ticker may have meant."""
+    return sectors.ticker_repairs(_trades(spark, root), read_sector_listings(spark, table_path(root, "sector_listings")))
+
+
+def outcome_factors(spark: SparkSession, root: str) -> DataFrame:
+    """How facts known at entry go along with results."""
+    return outcomes.outcome_factors(_metrics(spark, root))
+
+
+def optimal_risk_fraction(spark: SparkSession, root: str) -> DataFrame:
+    """The share of capital to risk for each setup rating."""
+    return outcomes.optimal_risk_fraction(_metrics(spark, root))
+
+
+def drawdown_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Losing stretches to expect over the next 250 trades."""
+    return outcomes.drawdown_forecast(_metrics(spark, root))
+
+
+def lost_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Trades that every report misses for want of a usable id."""
+    return restore.lost_trades(ingest.data_rows(*read_landed(spark, root), distinct=False))
+
+
+def sheet_restore(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the restored sheet as JSON payload pages and reads them back."""
+    pages = f"{run_dir(spark, 'sheet_restore')}/pages"
+    restore.payload_pages(restore.restored_sheet(*read_landed(spark, root)), "restored.json").write.parquet(pages)
+    parsed = payload_pages.parsed_pages(read_payload_pages(spark, pages))
+    return (parsed.select("first_row", F.posexplode("rows").alias("place", "cells"))
+            .select((F.col("first_row") + F.col("place")).alias("row_index"), "cells"))
+
+
 # Stored table, exports and views
 
 

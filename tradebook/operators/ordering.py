@@ -42,3 +42,17 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "pos",
     return (local.join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_part", "_local", "_offset"))
+
+
+def global_totals(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Adds ``name``: the total of ``value`` through each row in ``order``, which must be total.
+
+    Partitions are summed up locally and moved by the total of those before them.
+    """
+    shared_dir(df.sparkSession)
+    local = ordered_partitions(df, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = local.groupBy("_part").agg(F.sum(value).alias("_sum")).select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (local.withColumn(name, F.sum(value).over(inside)).join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col(name) + F.col("_offset")).drop("_part", "_offset"))

@@ -6,7 +6,7 @@ trades becomes one row on each side of the join and cannot skew it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebook.functions.calendar import month_key
@@ -123,6 +123,48 @@ def unmatched_tickers(journal: DataFrame, dim: DataFrame) -> DataFrame:
     return per_ticker.join(dim.select("ticker"), "ticker", "left_anti")
 
 
+def clean_ticker(ticker: Column) -> Column:
+    """A ticker without surrounding white space, ``a`` to ``z`` in upper case; NULL if nothing is left."""
+    bare = F.regexp_replace(ticker, r"^[ \t\r\n\u00a0]+|[ \t\r\n\u00a0]+\z", "")
+    text = F.translate(bare, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    return F.when(text != "", text)
+
+
+def _shortened(text: Column) -> Column:
+    """A text and what is left of it without each one of its characters."""
+    without = F.transform(F.sequence(F.lit(1), F.length(text)), lambda k: F.concat(F.substring(text, 1, k - 1), F.substring(text, k + 1, F.length(text))))
+    return F.array_distinct(F.concat(F.array(text), without))
+
+
+def _one_edit(a: Column, b: Column) -> Column:
+    """Whether one text becomes the other by one character more, less or other, or two neighbours swapped."""
+    swapped = F.exists(F.sequence(F.lit(1), F.greatest(F.length(a) - 1, F.lit(1))), lambda k: F.concat(
+        F.substring(a, 1, k - 1), F.substring(a, k + 1, 1), F.substring(a, k, 1), F.substring(a, k + 2, F.length(a))) == b)
+    return (F.levenshtein(a, b) == 1) | ((F.length(a) == F.length(b)) & (a != b) & swapped)
+
+
+def ticker_repairs(journal: DataFrame, listings: DataFrame) -> DataFrame:
+    """``ticker, trades, edits, candidates, listed_ticker`` for each journal ticker that is not listed.
+
+    Texts one edit apart have a common text among those that lack one character at most, so candidates are
+    found by an equality join. A repair is proposed only when a single listed name is nearest.
+    """
+    trades = journal.where("ticker IS NOT NULL").groupBy("ticker").agg(F.count("*").alias("trades"))
+    unlisted = (trades.join(listings.select("ticker"), "ticker", "left_anti").withColumn("clean", clean_ticker(F.col("ticker"))))
+    names = (listings.select("ticker", clean_ticker(F.col("ticker")).alias("name")).where("name IS NOT NULL").groupBy("name")
+             .agg(F.coalesce(F.max(F.when(F.col("ticker") == F.col("name"), F.col("ticker"))), F.min("ticker")).alias("listed")))
+    wanted = unlisted.where("clean IS NOT NULL").select("clean").distinct()
+    near = (wanted.select("clean", F.explode(_shortened(F.col("clean"))).alias("part"))
+            .join(names.select("name", "listed", F.explode(_shortened(F.col("name"))).alias("part")), "part")
+            .select("clean", "name", "listed").distinct()
+            .withColumn("edits", F.when(F.col("clean") == F.col("name"), 0).when(_one_edit(F.col("clean"), F.col("name")), 1))
+            .where("edits IS NOT NULL").groupBy("clean", "edits").agg(F.count("*").alias("candidates"), F.min("listed").alias("listed"))
+            .groupBy("clean").agg(F.min(F.struct("edits", "candidates", "listed")).alias("best")))
+    return unlisted.join(near, "clean", "left").select(
+        "ticker", "trades", "best.edits", F.coalesce("best.candidates", F.lit(0)).alias("candidates"),
+        F.when(F.col("best.candidates") == 1, F.col("best.listed")).alias("listed_ticker"))
+
+
 # Reference SQL (DuckDB).
 
 _DISTINCT_SQL = """
