@@ -28,7 +28,7 @@ from tradebook.operators import (
     sectors,
 )
 from tradebook.plans import refresh, upsert
-from tradebook.schema import KEPT_COLUMNS
+from tradebook.schema import KEPT_COLUMNS, LEGS
 from tradebook.session import run_dir
 from tradebook.sources import csv, payload_pages, store, views
 from tradebook.sources.tables import (
@@ -46,6 +46,12 @@ REVIEW_START = _dt.date(2021, 11, 1)
 REVIEW_END = _dt.date(2021, 11, 30)
 HOLDINGS_AS_OF = _dt.date(2021, 11, 8)
 
+# Journal columns behind the figures that most reports share.
+PROFIT = ("entry_price", *(f"sell_shares_{part}_{leg}" for leg in LEGS for part in ("price", "amount")))
+CLOSED_PROFIT = (*PROFIT, "sell_datetime")
+RISK = ("entry_price", "initial_stop_loss", "share_amount")
+HELD = ("ticker", "entry_date", "sell_shares_date_3")
+
 
 def _journal(spark: SparkSession, root: str) -> DataFrame:
     exports, rows = read_landed(spark, root)
@@ -56,13 +62,17 @@ def _enriched(spark: SparkSession, root: str) -> DataFrame:
     return enrich.enrich(_journal(spark, root))
 
 
-def _trades(spark: SparkSession, root: str) -> DataFrame:
-    """The journal without chart notes, which reports don't read and which can be very long."""
-    return ingest.typed_journal(*read_landed(spark, root), without=("setup_chart",))
+def _trades(spark: SparkSession, root: str, *reads: str) -> DataFrame:
+    """The journal with the columns a report ``reads``; the others are NULL and never shuffled.
+
+    By default only chart notes are left out, which can be very long.
+    """
+    without = tuple(name for name in KEPT_COLUMNS if name not in ("trade_id", *reads)) if reads else ("setup_chart",)
+    return ingest.typed_journal(*read_landed(spark, root), without=without)
 
 
-def _metrics(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.enrich(_trades(spark, root))
+def _metrics(spark: SparkSession, root: str, *reads: str) -> DataFrame:
+    return enrich.enrich(_trades(spark, root, *reads))
 
 
 def _scanned(spark: SparkSession, root: str) -> DataFrame:
@@ -136,19 +146,19 @@ def enriched_journal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def position_size(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.position_size(_trades(spark, root))
+    return enrich.position_size(_trades(spark, root, *RISK))
 
 
 def stop_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.stop_metrics(_trades(spark, root))
+    return enrich.stop_metrics(_trades(spark, root, *RISK, "adr_percent"))
 
 
 def position_status(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.position_status(_trades(spark, root))
+    return enrich.position_status(_trades(spark, root, "sell_datetime"))
 
 
 def cap_groups(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.cap_groups(_trades(spark, root))
+    return enrich.cap_groups(_trades(spark, root, "market_cap"))
 
 
 def leg_profits(spark: SparkSession, root: str) -> DataFrame:
@@ -175,27 +185,27 @@ def missing_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_return(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_return(_metrics(spark, root))
+    return reports.monthly_return(_metrics(spark, root, *CLOSED_PROFIT))
 
 
 def win_rate_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return reports.win_rate_by_weekday(_metrics(spark, root))
+    return reports.win_rate_by_weekday(_metrics(spark, root, *CLOSED_PROFIT, "entry_date"))
 
 
 def win_rate_by_weekday_closed(spark: SparkSession, root: str) -> DataFrame:
-    return reports.win_rate_by_weekday(_metrics(spark, root), closed_only=True)
+    return reports.win_rate_by_weekday(_metrics(spark, root, *CLOSED_PROFIT, "entry_date"), closed_only=True)
 
 
 def price_band_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.price_band_summary(_metrics(spark, root))
+    return reports.price_band_summary(_metrics(spark, root, *PROFIT, *RISK))
 
 
 def holdings_at_date(spark: SparkSession, root: str) -> DataFrame:
-    return reports.holdings_at(_trades(spark, root), HOLDINGS_AS_OF)
+    return reports.holdings_at(_trades(spark, root, *HELD), HOLDINGS_AS_OF)
 
 
 def distinct_holdings_at_date(spark: SparkSession, root: str) -> DataFrame:
-    return reports.distinct_holdings_at(_trades(spark, root), HOLDINGS_AS_OF)
+    return reports.distinct_holdings_at(_trades(spark, root, *HELD), HOLDINGS_AS_OF)
 
 
 def group_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -211,11 +221,11 @@ def missing_reviews_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticker_performance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.ticker_performance(_metrics(spark, root))
+    return reports.ticker_performance(_metrics(spark, root, *CLOSED_PROFIT, *RISK, "ticker"))
 
 
 def cap_group_performance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.cap_group_performance(_metrics(spark, root))
+    return reports.cap_group_performance(_metrics(spark, root, *CLOSED_PROFIT, "market_cap"))
 
 
 def setup_rating_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -223,15 +233,15 @@ def setup_rating_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yearly_return(spark: SparkSession, root: str) -> DataFrame:
-    return reports.yearly_return(_metrics(spark, root))
+    return reports.yearly_return(_metrics(spark, root, *CLOSED_PROFIT))
 
 
 def win_rate_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return reports.win_rate_monthly(_metrics(spark, root))
+    return reports.win_rate_monthly(_metrics(spark, root, *CLOSED_PROFIT))
 
 
 def monthly_return_by_cap_group(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_return_by_cap_group(_metrics(spark, root))
+    return reports.monthly_return_by_cap_group(_metrics(spark, root, *CLOSED_PROFIT, "market_cap"))
 
 
 def realised_profit_by_leg_month(spark: SparkSession, root: str) -> DataFrame:
@@ -243,7 +253,7 @@ def risk_reward_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_tickers_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_distinct_tickers_monthly(_trades(spark, root))
+    return reports.approx_distinct_tickers_monthly(_trades(spark, root, "ticker", "entry_date"))
 
 
 def holding_period_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -266,27 +276,27 @@ def losses_beyond_stop(spark: SparkSession, root: str) -> DataFrame:
 
 
 def win_rate_cumulative(spark: SparkSession, root: str) -> DataFrame:
-    return curves.win_rate_cumulative(_metrics(spark, root))
+    return curves.win_rate_cumulative(_metrics(spark, root, *CLOSED_PROFIT, "sell_shares_date_3"))
 
 
 def running_win_counts(spark: SparkSession, root: str) -> DataFrame:
-    return curves.running_win_counts(_metrics(spark, root))
+    return curves.running_win_counts(_metrics(spark, root, *CLOSED_PROFIT, "sell_shares_date_3"))
 
 
 def latest_trade_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return curves.latest_trade_per_day(_metrics(spark, root))
+    return curves.latest_trade_per_day(_metrics(spark, root, *CLOSED_PROFIT, "sell_shares_date_3"))
 
 
 def win_rate_sma(spark: SparkSession, root: str) -> DataFrame:
-    return curves.win_rate_sma(_metrics(spark, root))
+    return curves.win_rate_sma(_metrics(spark, root, *CLOSED_PROFIT, "sell_shares_date_3"))
 
 
 def equity_curve(spark: SparkSession, root: str) -> DataFrame:
-    return curves.equity_curve(_metrics(spark, root))
+    return curves.equity_curve(_metrics(spark, root, *CLOSED_PROFIT, "sell_shares_date_3"))
 
 
 def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
-    return curves.max_drawdown(_metrics(spark, root))
+    return curves.max_drawdown(_metrics(spark, root, *CLOSED_PROFIT, "sell_shares_date_3"))
 
 
 def win_loss_streaks(spark: SparkSession, root: str) -> DataFrame:
@@ -294,7 +304,7 @@ def win_loss_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdings_over_time(spark: SparkSession, root: str) -> DataFrame:
-    return curves.holdings_over_time(_trades(spark, root))
+    return curves.holdings_over_time(_trades(spark, root, *HELD))
 
 
 def ticker_campaigns(spark: SparkSession, root: str) -> DataFrame:
@@ -314,15 +324,15 @@ def sector_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sector_performance(spark: SparkSession, root: str) -> DataFrame:
-    return sectors.sector_performance(_metrics(spark, root), _listed(spark, root))
+    return sectors.sector_performance(_metrics(spark, root, *CLOSED_PROFIT, "ticker"), _listed(spark, root))
 
 
 def sector_monthly_return(spark: SparkSession, root: str) -> DataFrame:
-    return sectors.sector_monthly_return(_metrics(spark, root), _listed(spark, root))
+    return sectors.sector_monthly_return(_metrics(spark, root, *CLOSED_PROFIT, "ticker"), _listed(spark, root))
 
 
 def unmatched_tickers(spark: SparkSession, root: str) -> DataFrame:
-    return sectors.unmatched_tickers(_trades(spark, root), _listed(spark, root))
+    return sectors.unmatched_tickers(_trades(spark, root, "ticker"), _listed(spark, root))
 
 
 # Audits and history

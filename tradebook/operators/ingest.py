@@ -20,6 +20,7 @@ from tradebook.schema import (
     PLACEHOLDER_COLUMNS,
     RAW_COLUMNS,
     TIMESTAMP_COLUMN,
+    TYPED_SCHEMA,
     VERSION_KEY,
 )
 
@@ -119,15 +120,15 @@ def current_trades(body: DataFrame, keep_version: bool = False, without: tuple[s
     """The newest version of each trade among data rows, typed.
 
     Only the trade id is typed before the choice; the other cells travel as text and are typed
-    afterwards, on winning rows alone and spread over all tasks. Text columns named in
-    ``without`` are not carried along and come out as NULL.
+    afterwards, on winning rows alone and spread over all tasks. Columns named in ``without`` are
+    not carried along and come out as NULL.
     """
     cells = F.struct(*[cell(i + 1).alias(name) for i, name in enumerate(RAW_COLUMNS)
                        if name in KEPT_COLUMNS and name not in without])
     winners = (body.select(to_int(cell(1)).alias("_id"), cells.alias("_cells"), F.struct(*VERSION_KEY).alias("_version"))
                .where(F.col("_id").isNotNull()).groupBy("_id")
                .agg(F.max_by("_cells", "_version").alias("_cells"), F.max("_version").alias("_version")))
-    typed = [F.lit(None).cast("string").alias(name) if name in without
+    typed = [F.lit(None).cast(TYPED_SCHEMA[name].dataType).alias(name) if name in without
              else typed_value(name, F.col("_cells")[name]).alias(name) for name in KEPT_COLUMNS]
     return winners.select(*typed, *(["_version"] if keep_version else []))
 
