@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradebook.llm.text import REMEMBERED_WORDS, whole_text
+from tradebook.session import shared_dir
 
 FEATURES = 1 << 18
 MAX_POSITIVES = 6_000
@@ -61,17 +62,21 @@ def word_features(text: str, slots: _Slots) -> np.ndarray:
 
 
 def _bounded(ids: DataFrame, most: int, seed: int) -> DataFrame:
-    """At most ``most`` of the ids, drawn by hash."""
+    """At most ``most`` of the ids, drawn by hash, so the same ones however the rows are stored."""
     share = min(1.0, most / max(1, ids.count()))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    return ids.where(draw < share).limit(most)
-
-
-def telling_features(positives: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
-    """Features that the two samples contain at clearly different rates; only these get a weight."""
-    n, m = max(1, len(positives)), max(1, len(unlabelled))
-    found, usual = (np.bincount(np.concatenate([np.empty(0, np.int32), *rows]), minlength=FEATURES)
-                    for rows in (positives, unlabelled))
+    return ids.where(draw < 2 * share).orderBy(draw, "doc_id").limit(most)
+
+
+def telling_features(sample: DataFrame) -> np.ndarray:
+    """Marks the features that positive and unlabelled texts (``positive, features``) contain at clearly
+    different rates; only these get a weight."""
+    texts = dict(map(tuple, sample.groupBy("positive").count().collect()))
+    counts = (sample.select("positive", F.explode("features").alias("feature"))
+              .groupBy("positive", "feature").count().toPandas())  # at most two rows for each feature
+    n, m = max(1, texts.get(True, 0)), max(1, texts.get(False, 0))
+    found, usual = (np.bincount(rows["feature"], rows["count"], FEATURES)
+                    for rows in (counts[counts["positive"]], counts[~counts["positive"]]))
     rate = (found + usual) / (n + m)
     error = np.sqrt(np.maximum(rate * (1 - rate), 1e-12) * (1 / n + 1 / m))
     return np.abs(found / n - usual / m) > TELLING_ERRORS * error
@@ -86,8 +91,6 @@ def train(positives: list[np.ndarray], unlabelled: list[np.ndarray], prior: floa
     rows = positives + unlabelled
     flat = np.concatenate([np.empty(0, np.int32), *rows])
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    telling = telling_features(positives, unlabelled)
-    owner, flat = owner[telling[flat]], flat[telling[flat]]
     used, flat = np.unique(flat, return_inverse=True)
     p = np.arange(len(rows)) < len(positives)
     weights, bias = np.zeros(len(used)), float(np.log(prior / (1 - prior)))
@@ -120,9 +123,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fits the model to ``labels.toxic`` outside the held-out ids.
 
     At most ``MAX_POSITIVES`` confirmed toxic and ``MAX_UNLABELLED`` other documents are read for
-    it. The class prior is the share of toxic rows among all labels learnt from. Without any
-    toxic label every text scores 0.
+    it, and only their telling features reach the driver. The class prior is the share of toxic rows
+    among all labels learnt from. Without any toxic label every text scores 0.
     """
+    shared_dir(docs.sparkSession)
     known = labels.where(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = known.agg(F.count("*").alias("rows"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
     if not counts["toxic"]:
@@ -136,12 +140,19 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         slots = _Slots()
         for batch in batches:
             yield pd.DataFrame({"positive": batch["positive"],
-                                "features": [word_features(t, slots).tobytes() for t in batch["text"]]})
+                                "features": [word_features(t, slots) for t in batch["text"]]})
 
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    sample = texts.select("positive", "text").mapInPandas(featured, "positive boolean, features binary").collect()
-    sample.sort(key=lambda row: (row["positive"], row["features"]))
-    parts = {side: [np.frombuffer(r["features"], np.int32) for r in sample if r["positive"] == side]
+    sample = texts.select("positive", "text").mapInPandas(featured, "positive boolean, features array<int>").checkpoint()
+    telling = telling_features(sample)
+
+    def narrowed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(features=[row[telling[row]].tobytes() for row in batch["features"]])
+
+    rows = sample.mapInPandas(narrowed, "positive boolean, features binary").collect()
+    rows.sort(key=lambda row: (row["positive"], row["features"]))
+    parts = {side: [np.frombuffer(r["features"], np.int32) for r in rows if r["positive"] == side]
              for side in (True, False)}
     prior = min(0.5, counts["toxic"] / counts["rows"])
     return train(parts[True], parts[False], prior)
