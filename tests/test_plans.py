@@ -5,6 +5,7 @@ import glob
 import os
 import shutil
 
+import golden
 import oracle
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -205,3 +206,15 @@ def test_small_batches_read_only_what_they_changed(spark, tmp_path):
     upsert.merge_batch(spark, exports, spark.createDataFrame([(2, 1, ["7"])], JOURNAL_ROWS_SCHEMA), table, batch_id=1)
     change = stream_ingest.committed_change(spark, table, 1)
     assert change.before.count() == change.after.count() < 100 and change.journal.count() == 399
+
+
+def _planned(table):
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_merge_shuffles_stored_trades_once(spark):
+    journal = golden.journal(spark).withColumn("_version", F.struct(
+        F.lit(datetime.datetime(2021, 12, 1)).alias("exported_at"), F.lit(1).cast("long").alias("export_id"), F.lit(1).alias("row_index")))
+    merged = upsert.merge_versions(journal, journal, 5).repartition(5, "trade_id")
+    assert _planned(merged).count("Exchange hashpartitioning") == 1
+    assert merged.count() == journal.count()
