@@ -218,3 +218,24 @@ def test_a_merge_shuffles_stored_trades_once(spark):
     merged = upsert.merge_versions(journal, journal, 5).repartition(5, "trade_id")
     assert _planned(merged).count("Exchange hashpartitioning") == 1
     assert merged.count() == journal.count()
+
+
+def test_streamed_curve_shuffles_no_trades(spark, tmp_path):
+    """Two changes of made-up trades: the day's latest trade moves, then another one closes later."""
+    journal = golden.journal(spark)
+    curve = stream_reports.WinRateCurveMaintainer(f"{tmp_path}/curve")
+    latest = curves.daily_closes(enrich.enrich(journal)).where("sell_shares_date_3 IS NOT NULL").select("_latest.trade_id").first()[0]
+    here = F.col("trade_id") == latest
+    moved = journal.withColumn("sell_shares_date_3", F.when(here, F.lit(datetime.date(2030, 1, 1))).otherwise(F.col("sell_shares_date_3")))
+    later = moved.withColumn("sell_datetime", F.when(here, F.lit(datetime.datetime(2030, 1, 2))).otherwise(F.col("sell_datetime")))
+    curve(spark, stream_ingest.Change(None, journal, journal), 0)
+    for batch_id, (before, after) in enumerate([(journal, moved), (moved, later)], 1):
+        curve(spark, stream_ingest.Change(before, after, after), batch_id)
+        assert oracle.rows_of(curve.result(spark)) == oracle.rows_of(curves.win_rate_cumulative(enrich.enrich(after)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        stored = store.read_snapshot(spark, f"{tmp_path}/curve")
+        assert "SortMergeJoin" not in _planned(curve.updated(stored, stream_ingest.Change(moved, later, later)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -1,9 +1,9 @@
 """Report tables kept current as the journal stream merges new versions.
 
-After each micro-batch, the trades whose stored version changed are found in the buckets that
-the merge rewrote. Their old values are taken out of the report and their new ones added, so
-the work grows with the micro-batch and not with the journal. Report tables are bounded by the
-calendar, and the curve's ordered windows run over the daily table only.
+After each micro-batch, the buckets that the merge rewrote are summed up as they were and as they
+are. The old sums are taken out of the report and the new ones added; trades that did not change
+cancel out, so versions are never joined and no trade is shuffled. Report tables are bounded by
+the calendar, and the curve's ordered windows run over the daily table only.
 """
 
 from __future__ import annotations
@@ -18,15 +18,6 @@ from tradebook.sources import store
 from tradebook.streaming.ingest import Change
 
 
-def changed_versions(before: DataFrame | None, after: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """(new versions that changed, their previous versions) between two journal snapshots."""
-    if before is None:
-        return after, None
-    changed = after.join(before.select("trade_id", "_version"), ["trade_id", "_version"], "left_anti")
-    previous = before.join(changed.select("trade_id"), "trade_id", "left_semi")
-    return changed, previous
-
-
 def _enriched(versions: DataFrame) -> DataFrame:
     return enrich.enrich(versions.select(*KEPT_COLUMNS))
 
@@ -40,23 +31,22 @@ class _Maintainer:
     def __call__(self, spark: SparkSession, change: Change, batch_id: int) -> None:
         if store.committed_batches(spark, self.report_dir).where(F.col("batch_id") == batch_id).count():
             return
-        changed, previous = changed_versions(change.before, change.after)
         stored = store.read_snapshot(spark, self.report_dir)
-        store.write_table(self.updated(stored, changed, previous, change.journal), self.report_dir, batch_id=batch_id)
+        store.write_table(self.updated(stored, change), self.report_dir, batch_id=batch_id)
 
 
 class MonthlyReturnMaintainer(_Maintainer):
     """Keeps ``sum_profit_per_month`` per closing month current, with the number of its trades."""
 
-    def updated(self, stored: DataFrame | None, changed: DataFrame, previous: DataFrame | None, _: DataFrame) -> DataFrame:
+    def updated(self, stored: DataFrame | None, change: Change) -> DataFrame:
         def months(versions: DataFrame, sign: int) -> DataFrame:
             return enrich.closed(_enriched(versions)).select(
                 cal.month_key(F.col("sell_datetime")).alias("month_of_date"),
                 (sign * F.col("profit_total")).alias("sum_profit_per_month"), F.lit(sign).cast("long").alias("trades"))
 
-        rows = months(changed, 1)
-        if previous is not None:
-            rows = rows.unionByName(months(previous, -1))
+        rows = months(change.after, 1)
+        if change.before is not None:
+            rows = rows.unionByName(months(change.before, -1))
         if stored is not None:
             rows = rows.unionByName(stored)
         return (rows.groupBy("month_of_date").agg(F.sum("sum_profit_per_month").alias("sum_profit_per_month"), F.sum("trades").alias("trades"))
@@ -78,22 +68,24 @@ class WinRateCurveMaintainer(_Maintainer):
         super().__init__(report_dir)
         self.n = n
 
-    def updated(self, stored: DataFrame | None, changed: DataFrame, previous: DataFrame | None, journal: DataFrame) -> DataFrame:
-        rows = curves.daily_closes(_enriched(changed))
-        if stored is None or previous is None:
+    def updated(self, stored: DataFrame | None, change: Change) -> DataFrame:
+        after = _enriched(change.after)
+        rows = curves.daily_closes(after)
+        if stored is None or change.before is None:
             return rows
-        gone = enrich.closed(_enriched(previous))
-        key = F.struct(F.col(curves.DAY).alias("day"), F.col("trade_id"))
-        lost = gone.select(key.alias("lost"))
-        days = stored.select(F.struct(F.col(curves.DAY).alias("day"), F.col("_latest.trade_id").alias("trade_id")).alias("latest"))
-        stale = days.join(lost, days["latest"].eqNullSafe(lost["lost"]), "left_semi").select(F.struct("latest.day").alias("stale")).checkpoint()
+        latest = stored.select(F.col(curves.DAY).alias("day"), F.col("_latest.trade_id").alias("trade_id"),
+                               F.col("_latest.sell_datetime").alias("at"))
+        still = ~F.col("position_open") & F.col(curves.DAY).eqNullSafe(F.col("day")) & F.col("sell_datetime").eqNullSafe(F.col("at"))
+        stale = (after.join(F.broadcast(latest), "trade_id").where(~still)  # at most one row for each date
+                 .select(F.struct("day").alias("stale")).checkpoint())
         day = F.struct(F.col(curves.DAY).alias("day"))
 
         def on_stale_days(table: DataFrame, how: str) -> DataFrame:
-            return table.join(F.broadcast(stale), day.eqNullSafe(F.col("stale")), how)  # at most one row for each date
+            return table.join(F.broadcast(stale), day.eqNullSafe(F.col("stale")), how)
 
         counts = ("won_on_day", "closed_on_day", "daily_profit")
-        less = curves.daily_closes(gone).withColumns({name: -F.col(name) for name in counts} | {"_latest": F.lit(None).cast(stored.schema["_latest"].dataType)})
+        less = curves.daily_closes(_enriched(change.before)).withColumns(
+            {name: -F.col(name) for name in counts} | {"_latest": F.lit(None).cast(stored.schema["_latest"].dataType)})
         at = F.col("_latest.sell_datetime")
         order = F.when(F.col("_latest").isNotNull(), F.struct(at.isNull(), at, F.col("_latest.trade_id")))
         summed = (on_stale_days(stored.unionByName(rows).unionByName(less), "left_anti").groupBy(curves.DAY)
@@ -101,7 +93,7 @@ class WinRateCurveMaintainer(_Maintainer):
                   .where("closed_on_day > 0"))
         if stale.isEmpty():
             return summed
-        return summed.unionByName(curves.daily_closes(on_stale_days(_enriched(journal), "left_semi")))
+        return summed.unionByName(curves.daily_closes(on_stale_days(_enriched(change.journal), "left_semi")))
 
     def result(self, spark: SparkSession) -> DataFrame:
         return curves.win_rate_curve_from_daily(store.read_snapshot(spark, self.report_dir), self.n)
