@@ -1,7 +1,8 @@
 """Token ids of whole texts, one tokenizer call for each new piece of a word.
 
 The word tokenizer drops white space, splits letters from everything else and lower-cases, so the
-ids of a text are those of its pieces in turn. Processes remember the ids of pieces; most repeat.
+ids of a text are those of its pieces in turn. Processes remember the ids of words, and of pieces as
+words of their own; most repeat.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ def tokenizer_file(name: str = WORD_TOKENIZER, folder: str | None = None) -> str
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-# Words and pieces remembered by a process; bounds memory, not results.
-REMEMBERED = {"words": 600_000, "pieces": 600_000}
+# Words remembered by a process; bounds memory, not results.
+REMEMBERED = 600_000
 # Letters, or a run of anything else. A run that ends in an apostrophe may begin a contraction, which
 # the tokenizer keeps together, so it takes the rest of the word along.
 _PIECES = re.compile(r"[^\W\d_]+|(?:[\W\d_])+(?:(?<=').+)?", re.DOTALL)
@@ -48,23 +49,19 @@ class _Letters(dict):
         return found
 
 
-class _PieceTokens(dict):
-    """Token ids of each piece of a word as little-endian unsigned 32-bit numbers."""
+class _PieceTokens:
+    """Token ids of a piece of a word as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, _Letters(tokenizer)
 
-    def __missing__(self, piece: str) -> bytes:
+    def ids(self, piece: str) -> bytes:
         if piece.isalpha() and piece.islower():  # nothing to normalise or split
             spelt = piece if piece.isascii() else "".join(map(self.letters.__getitem__, piece))
             ids = [token.id for token in self.model.tokenize(spelt)]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        found = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) < REMEMBERED["pieces"]:
-            self[piece] = found
-        return found
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordTokens(dict):
@@ -77,10 +74,11 @@ class WordTokens(dict):
     def __missing__(self, word: bytes) -> bytes:
         plain = word.decode()
         if "<|" in plain or not unicodedata.is_normalized("NFC", plain):
-            found = self.pieces[plain]  # special tokens and accents reach across pieces
+            found = self.pieces.ids(plain)  # special tokens and accents reach across pieces
         else:
-            found = b"".join(map(self.pieces.__getitem__, _PIECES.findall(word.lower().decode())))
-        if len(self) < REMEMBERED["words"]:
+            parts = _PIECES.findall(word.lower().decode())
+            found = self.pieces.ids(parts[0]) if len(parts) == 1 else b"".join(self[part.encode()] for part in parts)
+        if len(self) < REMEMBERED:
             self[word] = found
         return found
 
