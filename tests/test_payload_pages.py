@@ -1,5 +1,7 @@
 """Payload pages read back as sheet rows, and their comparison with the unpacked rows."""
 
+import pyarrow as pa
+
 from tradebook import jobs
 from tradebook.operators import reconcile
 from tradebook.sources import payload_pages
@@ -19,6 +21,17 @@ def test_pages_that_cannot_be_read():
         assert payload_pages.page_rows(body) is None, body
 
 
+def test_more_page_text_takes_more_tasks_not_larger_ones(spark, monkeypatch):
+    text = '{"values": [["%s"]]}' % ("x" * 1000)
+    pages = spark.createDataFrame([("f", i, text) for i in range(40)] + [("f", 40, "")], PAGE)
+    monkeypatch.setattr(payload_pages, "TASK_BYTES", 5000)
+    parsed = payload_pages.parsed_pages(pages)
+    assert parsed.rdd.getNumPartitions() == 9 and parsed.where("rows IS NOT NULL").count() == 40
+    monkeypatch.setattr(payload_pages, "PARSED_BYTES", 100)
+    bodies = pa.array(["x" * 60, None, "x" * 60, "", "x" * 500, "x" * 10])
+    assert list(payload_pages.runs_of_pages(bodies)) == [(0, 2), (2, 2), (4, 2)]
+
+
 def test_scan_and_reconciliation(spark):
     """Export 1 and its repeat 2 name one file; 3 has a damaged page; 4 has no file."""
     pages = spark.createDataFrame([

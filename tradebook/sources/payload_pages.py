@@ -10,12 +10,16 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAGE_KEY = ("file_name", "first_row")
 _ROWS = pa.list_(pa.list_(pa.string()))
+TASK_BYTES = 16 << 20  # of page text, on average
+PARSED_BYTES = 1 << 20  # of page text whose rows a task holds at once; a longer page stands alone
 
 
 def _no_constant(name: str) -> None:
@@ -42,18 +46,32 @@ def page_rows(body: str | None) -> list[list[str | None]] | None:
     return [[_text(cell) for cell in row] for row in rows]
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """``file_name, first_row, rows`` for each distinct page; ``rows`` is NULL if it cannot be read."""
+def runs_of_pages(bodies: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of pages with about ``PARSED_BYTES`` of text each."""
+    before = np.cumsum(pc.fill_null(pc.binary_length(bodies), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(before // PARSED_BYTES)) + 1).tolist(), len(bodies)]
+    return ((start, end - start) for start, end in zip(cuts, cuts[1:]) if end > start)
+
+
+def parsed_pages(pages: DataFrame, distinct: bool = True) -> DataFrame:
+    """``file_name, first_row, rows`` for each distinct page; ``rows`` is NULL if it cannot be read.
+
+    Pages are dealt to as many tasks as their text needs, so that a task takes no more memory for more
+    pages. Callers whose pages have no copies can skip that shuffle with ``distinct=False``.
+    """
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 64):  # pages are long: bounds the rows held at once
-                part = batch.slice(start, 64)
+            for start, length in runs_of_pages(batch.column("body")):
+                part = batch.slice(start, length)
                 rows = pa.array([page_rows(body.as_py()) for body in part.column("body")], _ROWS)
                 yield pa.record_batch([part.column("file_name"), part.column("first_row"), rows], [*PAGE_KEY, "rows"])
 
-    return (pages.select(*PAGE_KEY, "body").dropDuplicates(list(PAGE_KEY))
-            .mapInArrow(parsed, "file_name string, first_row long, rows array<array<string>>"))
+    bodies = pages.select(*PAGE_KEY, "body")
+    if distinct:
+        size = bodies.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+        bodies = bodies.repartition(-(-size // TASK_BYTES) or 1, *PAGE_KEY).dropDuplicates(list(PAGE_KEY))
+    return bodies.mapInArrow(parsed, "file_name string, first_row long, rows array<array<string>>")
 
 
 def unreadable_pages(parsed: DataFrame) -> DataFrame:
