@@ -93,6 +93,12 @@ def test_restored_sheet_gives_the_journal_again(spark, data_root):
     assert oracle.rows_of(ingest.typed_journal(one, alone)) == oracle.rows_of(ingest.typed_journal(exports, rows))
 
 
+def test_restoring_sorts_ids_without_their_cells(spark, data_root):
+    plan = restore.restored_sheet(*read_landed(spark, f"{data_root}/odd"))._jdf.queryExecution().executedPlan().toString()
+    stored = [line for line in plan.splitlines() if "Scan ExistingRDD" in line]
+    assert stored and not any("cells" in line for line in stored)
+
+
 def test_lost_trades(spark):
     """Trade X is only in rows without an id, Y also has one, Z cannot be recognised."""
     def row(trade_id, ticker, day, price, closed="0"):

@@ -18,12 +18,13 @@ def restored_sheet(exports: DataFrame, rows: DataFrame) -> DataFrame:
     """``row_index, cells``: the sheet as it would be exported now, from the newest row of each trade.
 
     Cells are as they were stored. Row 0 is the header of the newest export that has one; trades
-    follow from row 1 in the order of their ids.
+    follow from row 1 in the order of their ids. Only the ids are sorted; cells are shuffled once.
     """
-    version = F.struct(*VERSION_KEY)
-    newest = (data_rows(exports, rows, distinct=False).select(to_int(cell(1)).alias("trade_id"), "cells", version.alias("version"))
-              .where("trade_id IS NOT NULL").groupBy("trade_id").agg(F.max_by("cells", "version").alias("cells")))
-    trades = global_positions(newest, [F.col("trade_id")]).select((F.col("pos") + 1).alias("row_index"), "cells")
+    versions = (data_rows(exports, rows, distinct=False)
+                .select(to_int(cell(1)).alias("trade_id"), "cells", F.struct(*VERSION_KEY).alias("version")).where("trade_id IS NOT NULL"))
+    newest = versions.groupBy("trade_id").agg(F.max_by("cells", "version").alias("cells"))
+    places = global_positions(versions.select("trade_id").distinct(), [F.col("trade_id")])
+    trades = newest.join(places, "trade_id").select((F.col("pos") + 1).alias("row_index"), "cells")
     header = (rows.where("row_index = 0").join(exports.select("export_id", "exported_at"), "export_id")
               .agg(F.max_by("cells", F.struct("exported_at", "export_id")).alias("cells")).where("cells IS NOT NULL")
               .select(F.lit(0).cast("long").alias("row_index"), "cells"))
@@ -35,7 +36,7 @@ def payload_pages(sheet: DataFrame, file_name: str, page_rows: int = 1000) -> Da
     page = F.floor(F.col("row_index") / page_rows)
     in_order = F.sort_array(F.collect_list(F.struct("row_index", "cells")))  # the rows of one page
     body = F.to_json(F.struct(F.lit("ROWS").alias("majorDimension"), F.transform("rows", lambda row: row["cells"]).alias("values")))
-    return (sheet.groupBy(page.alias("page")).agg(in_order.alias("rows"))
+    return (sheet.withColumn("page", page).repartition("page").groupBy("page").agg(in_order.alias("rows"))
             .select(F.lit(file_name).alias("file_name"), F.col("rows")[0]["row_index"].alias("first_row"), body.alias("body")))
 
 
