@@ -115,6 +115,19 @@ def test_collocations_of_empty_and_short_tables(spark):
     assert phrases.collocations(spark.createDataFrame([("en", "a b"), (None, None)], "lang string, text string")).count() == 0
 
 
+def test_rare_runs_of_frequent_words_are_not_shuffled(spark, monkeypatch):
+    """Made-up texts of common words in ever new orders, and a passage that repeats: only its edges travel."""
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(60)], k=50)) for _ in range(40)] + ["once upon a time there was"] * 30
+    docs = spark.createDataFrame([("en", text) for text in texts], "lang string, text string")
+    packed, sent = phrases.packed_edges, []
+    monkeypatch.setattr(phrases, "packed_edges", lambda *given: sent.append(packed(*given)) or sent[0])
+    found = phrases.phrase_counts(docs, phrases.word_counts(docs, 20), 20).collect()
+    assert {row["count"] for row in found} == {30} and len(found) == 5 + 4 + 3 + 2
+    edges, weights, names = phrases._unpacked(sent[0].toPandas())
+    assert weights.sum() == 5 * 30 and not any(name.startswith(b"w") and name != b"was" for name in names)
+
+
 def test_scores_beyond_64_bits_are_exact(spark):
     big = 3_000_000_000_001
     phrase = spark.createDataFrame([("en", "a b", 2, big)], "lang string, phrase string, words int, count long")

@@ -7,9 +7,11 @@ the phrase is the weight that flows out of it, and edges cut short by the end of
 occurrences from which nothing flows on. A phrase whose whole weight flows to or from one longer phrase
 is a link in an unary path, and the path is compacted into the longer one.
 
-A phrase is never more frequent than its rarest word, so edges stop at rare words too. Edges travel
-in packed blocks, one for each bucket and chunk of text. A bucket has all edges that begin with the
-same two words, or with more of them where many edges share the two.
+A phrase is never more frequent than its rarest word or its rarest run of two or three words, so edges
+stop at those too. Runs are counted by hashed places: a place has at least the count of each of its
+runs, so no frequent run is missed, and the few rare ones that share a place with others only make some
+edges longer than need be. Edges travel in packed blocks, one for each bucket and chunk of text. A bucket
+has all edges that begin with the same two words, or with more of them where many edges share the two.
 """
 
 from __future__ import annotations
@@ -35,11 +37,13 @@ KEPT = 2000
 NO_LANGUAGE = "und"
 CHUNK_WORDS = 2_000_000  # words that a task packs at once, and edges of a bucket on average
 FILTER_BITS = 1 << 26
+PART_PLACES = 1 << 23  # places of runs that a task counts at once
 SAMPLED = 100  # one document in so many shows which beginnings are too common for one bucket
 RANK_PARTS = 64
 
 _PIECE_ENDS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
 _BLOCK = "bucket long, lang string, words binary, width int, edges binary"
+_RUNS = "part long, runs binary"
 _PHRASE = "lang string, phrase string, words int, count long"
 
 
@@ -84,6 +88,15 @@ def _filter_place(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) % FILTER_BITS
 
 
+def _filter(places: DataFrame) -> np.ndarray:
+    """Bits that are set at each ``place``."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))
+    used = places.groupBy(F.floor(F.col("place") / 64).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[used["at"].to_numpy(np.int64)] = used["bits"].to_numpy(np.int64)
+    return bits
+
+
 def word_filter(words: DataFrame) -> np.ndarray:
     """Bits that are set for every word of ``words``, and for few others. It has the same size for
     any number of words."""
@@ -92,12 +105,7 @@ def word_filter(words: DataFrame) -> np.ndarray:
         for batch in batches:
             yield pd.DataFrame({"place": [_filter_place(word.encode()) for word in batch["word"]]}, dtype="int64")
 
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))
-    used = (words.where("word IS NOT NULL").select("word").distinct().mapInPandas(places, "place long")
-            .groupBy(F.floor(F.col("place") / 64).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas())
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[used["at"].to_numpy(np.int64)] = used["bits"].to_numpy(np.int64)
-    return bits
+    return _filter(words.where("word IS NOT NULL").select("word").distinct().mapInPandas(places, "place long"))
 
 
 class _WordIds(dict):
@@ -118,19 +126,13 @@ class _WordIds(dict):
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], bits: np.ndarray, size: int) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
-    """Language, edges (a row of word numbers each, 0 after the end) and numbered words of each chunk
-    of ``size`` words."""
+    """Language, text (word numbers, 0 between pieces and for rare words) and numbered words of each
+    chunk of ``size`` words."""
     ids, rows, held = _WordIds(bits), {}, 0
 
-    def edges() -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
+    def joined() -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
         for lang, texts in rows.items():
-            numbers = np.concatenate([*texts, np.zeros(LONGEST, np.uint32)])
-            starts = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))  # single words are counted already
-            found = np.stack([numbers[starts + place] for place in range(LONGEST)], axis=1) if len(starts) else None
-            if found is not None:
-                for place in range(2, LONGEST):
-                    found[found[:, place - 1] == 0, place] = 0
-                yield lang, found, ids.words
+            yield lang, np.concatenate([*texts, np.zeros(LONGEST, np.uint32)]), ids.words
 
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), encoded(batch.column("text"))):
@@ -139,9 +141,9 @@ def _chunks(batches: Iterator[pa.RecordBatch], bits: np.ndarray, size: int) -> I
             rows.setdefault(lang, []).append(np.fromiter(map(ids.__getitem__, words), np.uint32, len(words)))
             held += len(words)
             if held >= size:
-                yield from edges()
+                yield from joined()
                 ids, rows, held = _WordIds(bits), {}, 0
-    yield from edges()
+    yield from joined()
 
 
 def _beginnings(lang: str, edges: np.ndarray, words: list[bytes]) -> list[np.ndarray]:
@@ -149,19 +151,80 @@ def _beginnings(lang: str, edges: np.ndarray, words: list[bytes]) -> list[np.nda
     codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     mixed = np.full(len(edges), xxhash.xxh3_64_intdigest(lang), np.uint64)
     found = []
-    for place in range(LONGEST):
+    for place in range(edges.shape[1]):
         mixed = (mixed ^ codes[edges[:, place]]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(31)
         found.append(mixed)
     return found[1:]
 
 
-def common_beginnings(docs: DataFrame, bits: np.ndarray, buckets: int, chunk: int = CHUNK_WORDS) -> list[np.ndarray]:
+def _runs(lang: str, numbers: np.ndarray, words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For runs of two and of three words: whether one starts at each word of a text, and its code."""
+    pairs, triples = _beginnings(lang, np.lib.stride_tricks.sliding_window_view(numbers, 3), words)
+    two = (numbers[:-2] > 0) & (numbers[1:-1] > 0)
+    return [(two, pairs), (two & (numbers[2:] > 0), triples)]
+
+
+def run_filter(docs: DataFrame, bits: np.ndarray, words: int, min_count: int = MIN_COUNT, chunk: int = CHUNK_WORDS) -> np.ndarray:
+    """Bits that are set for every frequent run of two or three words, and for few others.
+
+    There is a place for every eight of all ``words`` at least, and each part of the places is counted by itself.
+    """
+    parts = max(FILTER_BITS // PART_PLACES, 1 << (words // (8 * PART_PLACES)).bit_length())
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, numbers, names in _chunks(batches, bits, chunk):
+            codes = np.concatenate([codes[there] for there, codes in _runs(lang, numbers, names)])
+            places, counts = np.unique((codes % np.uint64(parts * PART_PLACES)).astype(np.int64), return_counts=True)
+            cuts = np.searchsorted(places, np.arange(parts + 1) * PART_PLACES)
+            for part in np.flatnonzero(np.diff(cuts)):
+                here = slice(cuts[part], cuts[part + 1])
+                steps = np.diff(places[here], prepend=part * PART_PLACES)
+                yield pa.record_batch([pa.array([part], pa.int64()), pa.array([_pressed(np.stack([steps, counts[here]]), 4)])],
+                                      ["part", "runs"])
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, counted = np.zeros(PART_PLACES, np.int64), 0
+
+        def taken() -> pa.RecordBatch:
+            places = (np.flatnonzero(counts >= min_count) + counted * PART_PLACES) % FILTER_BITS
+            counts.fill(0)
+            return pa.record_batch([pa.array(places, pa.int64())], ["place"])
+
+        for batch in batches:
+            for part, runs in zip(batch.column("part").to_pylist(), batch.column("runs")):
+                if part != counted:
+                    yield taken()
+                    counted = part
+                steps, found = _spread(runs.as_py(), 4, 2)
+                counts[np.cumsum(steps, dtype=np.int64)] += found
+        yield taken()
+
+    runs = _texts(docs).mapInArrow(packed, _RUNS).repartition("part").sortWithinPartitions("part")
+    return _filter(runs.mapInArrow(frequent, "place long"))
+
+
+def _edges(batches: Iterator[pa.RecordBatch], bits: np.ndarray, runs: np.ndarray,
+           size: int) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
+    """Language, edges (a row of word numbers each, 0 after the end) and numbered words of each chunk."""
+    for lang, numbers, words in _chunks(batches, bits, size):
+        two, three = (there & (runs[(codes % np.uint64(FILTER_BITS) // np.uint64(64)).astype(np.int64)]
+                               >> (codes % np.uint64(64)).astype(np.int64) & 1 > 0) for there, codes in _runs(lang, numbers, words))
+        starts = np.flatnonzero(two)  # single words are counted already
+        if len(starts):
+            found = np.stack([numbers[starts + place] for place in range(LONGEST)], axis=1)
+            for place in range(2, LONGEST):
+                found[(found[:, place - 1] == 0) | ~three[starts + place - 2], place] = 0
+            yield lang, found, words
+
+
+def common_beginnings(docs: DataFrame, bits: np.ndarray, runs: np.ndarray, buckets: int,
+                      chunk: int = CHUNK_WORDS) -> list[np.ndarray]:
     """Sorted codes of the beginnings of 2, 3 ... words that more than half a bucket of edges share, by
     the documents of a sample. They decide where edges meet, not what is counted."""
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        for lang, edges, words in _chunks(batches, bits, chunk):
+        for lang, edges, words in _edges(batches, bits, runs, chunk):
             for length, codes in enumerate(_beginnings(lang, edges, words)[:-1]):
                 values, counts = np.unique(codes.view(np.int64), return_counts=True)
                 yield pa.record_batch([pa.array(np.full(len(values), length)), pa.array(values), pa.array(counts)],
@@ -175,24 +238,23 @@ def common_beginnings(docs: DataFrame, bits: np.ndarray, buckets: int, chunk: in
     return [np.sort(common["code"][common["length"] == n].to_numpy(np.int64).view(np.uint64)) for n in range(LONGEST - 2)]
 
 
-def _pressed(rows: np.ndarray, width: int) -> bytes:
-    """Sorted rows of small numbers, column by column, the low bytes of all before the high ones."""
-    columns = rows[np.lexsort(rows.T[::-1])].T.astype(f"<u{width}")
-    return zstandard.ZstdCompressor(level=3).compress(columns.reshape(-1, 1).view(np.uint8).T.tobytes())
+def _pressed(columns: np.ndarray, width: int) -> bytes:
+    """Columns of small numbers one after the other, the low bytes of all before the high ones."""
+    return zstandard.ZstdCompressor(level=3).compress(columns.astype(f"<u{width}").reshape(-1, 1).view(np.uint8).T.tobytes())
 
 
-def _spread(pressed: bytes, width: int) -> np.ndarray:
+def _spread(pressed: bytes, width: int, columns: int) -> np.ndarray:
     """The columns that :func:`_pressed` took."""
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(pressed), np.uint8).reshape(width, -1)
-    return planes.T.copy().view(f"<u{width}").reshape(LONGEST + 1, -1)
+    return planes.T.copy().view(f"<u{width}").reshape(columns, -1)
 
 
-def packed_edges(docs: DataFrame, bits: np.ndarray, buckets: int, common: list[np.ndarray],
+def packed_edges(docs: DataFrame, bits: np.ndarray, runs: np.ndarray, buckets: int, common: list[np.ndarray],
                  chunk: int = CHUNK_WORDS) -> DataFrame:
     """Weighted edges in blocks. Bucket ``d * buckets + b`` has edges that agree in ``d + 2`` words."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, edges, words in _chunks(batches, bits, chunk):
+        for lang, edges, words in _edges(batches, bits, runs, chunk):
             codes = _beginnings(lang, edges, words)
             order = np.argsort(codes[-1])
             first = np.flatnonzero(np.diff(codes[-1][order], prepend=codes[-1][order[0]] ^ np.uint64(1)))
@@ -213,7 +275,7 @@ def packed_edges(docs: DataFrame, bits: np.ndarray, buckets: int, common: list[n
                 numbers = np.column_stack([numbers.reshape(-1, LONGEST) + (used[0] != 0), weights[part]])
                 width = 2 if numbers.max() < 1 << 16 else 4
                 named = zstandard.ZstdCompressor(level=3).compress(b" ".join(words[n] for n in used if n))
-                rows.append((int(bucket[part[0]]), lang, named, width, _pressed(numbers, width)))
+                rows.append((int(bucket[part[0]]), lang, named, width, _pressed(numbers[np.lexsort(numbers.T[::-1])].T, width)))
             kinds = (pa.int64(), pa.string(), pa.binary(), pa.int32(), pa.binary())
             for start in range(0, len(rows), 64):
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows[start:start + 64]), kinds)],
@@ -229,7 +291,7 @@ def _unpacked(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[bytes]
     for words, pressed, width in zip(blocks["words"], blocks["edges"], blocks["width"]):
         own = zstandard.ZstdDecompressor().decompress(words).split(b" ")
         own = np.array([0, *(numbers.setdefault(word, len(numbers)) for word in own)], np.int64)
-        columns = _spread(pressed, width)
+        columns = _spread(pressed, width, LONGEST + 1)
         edges.append(own[columns[:-1]])
         weights.append(columns[-1])
     return np.concatenate(edges, axis=1), np.concatenate(weights).astype(np.int64), list(numbers)
@@ -260,8 +322,10 @@ def flows(edges: np.ndarray, weights: np.ndarray, shared: int,
 def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int = MIN_COUNT, chunk: int = CHUNK_WORDS) -> DataFrame:
     """``lang, phrase, words, count`` of each phrase of two to ``LONGEST`` words that is frequent."""
     bits = word_filter(words)
-    buckets = 1 + int(words.agg(F.sum("count")).first()[0] or 0) // chunk
-    common = common_beginnings(docs, bits, buckets, chunk)
+    total = int(words.agg(F.sum("count")).first()[0] or 0)
+    buckets = 1 + total // chunk
+    runs = run_filter(docs, bits, total, min_count, chunk)
+    common = common_beginnings(docs, bits, runs, buckets, chunk)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, "bucket"):
@@ -272,7 +336,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int = MIN_COUNT,
                     yield pd.DataFrame({"lang": pd.Series([lang] * len(texts), dtype=object), "phrase": pd.Series(texts, dtype=object),
                                         "words": found.shape[1], "count": counts})
 
-    blocks = packed_edges(docs, bits, buckets, common, chunk).repartition("bucket").sortWithinPartitions("bucket")
+    blocks = packed_edges(docs, bits, runs, buckets, common, chunk).repartition("bucket").sortWithinPartitions("bucket")
     return (blocks.mapInPandas(counted, _PHRASE).groupBy("lang", "phrase", "words")
             .agg(F.sum("count").alias("count")).where(F.col("count") >= min_count))
 
