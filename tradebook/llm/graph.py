@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebook.session import shared_dir
@@ -20,40 +20,43 @@ def _with_lowest(edges: DataFrame, most: int) -> DataFrame:
     Nodes with more than ``most`` edges are few, whatever the input. They are broadcast, and their
     edges are spread over all tasks.
     """
-    lowest = edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("rows"))
-    busy = lowest.where(F.col("rows") > most).select("a", F.col("low").alias("busy_low"))
-    dealt = edges.join(F.broadcast(busy), "a", "left").withColumn("salt", F.when(F.col("busy_low").isNull(), F.lit(0)).otherwise(
-        1 + F.pmod(F.xxhash64("b"), F.lit(1024))))
-    no_salt = F.least("rows", F.lit(0)).alias("salt")  # a plain 0 would make Spark deal the join by node alone
-    return (dealt.join(lowest.select("a", no_salt, "low"), ["a", "salt"], "left")
-            .select("a", "b", F.coalesce("busy_low", "low").alias("low")))
+    busy = (edges.groupBy("a").agg(F.min("b").alias("busy_low"), F.count("*").alias("rows"))
+            .where(F.col("rows") > most).select("a", "busy_low"))
+    salt = F.when(F.col("busy_low").isNull(), F.lit(0)).otherwise(1 + F.pmod(F.xxhash64("b"), F.lit(1024)))
+    dealt = edges.join(F.broadcast(busy), "a", "left").withColumn("salt", salt)
+    low = F.min("b").over(Window.partitionBy("a", "salt"))
+    return dealt.select("a", "b", F.coalesce("busy_low", low).alias("low"))
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every ``a`` has one ``b``, which is no ``a`` itself."""
+    ends = (edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+            .unionByName(edges.select(F.col("b").alias("node"), F.lit(None).alias("root"))))
+    nodes = ends.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                     F.count_if(F.col("root").isNull()).alias("below"))
+    return not nodes.where("low < high OR (low IS NOT NULL AND below > 0)").count()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``a, b``); a component is named by its
     smallest node.
 
-    Large-star and small-star steps (Kiveris et al., 2014) take turns until nothing changes. They
-    never gather a component in one place, and the edges never grow in number.
+    Large-star and small-star steps (Kiveris et al., 2014) take turns until every component is a star
+    around its smallest node. They never gather a component in one place, and the edges never grow in number.
     """
     shared_dir(edges.sparkSession)
     edges = (edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .where("a > b").distinct().checkpoint())
-    seen, parts = None, int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most = max(1, 2 * edges.count() // parts)
-    while True:
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (_with_lowest(both, most).where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
-        small = (_with_lowest(large, most)
+        edges = (_with_lowest(large, most)
                  .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("edge"))
-                 .select("edge.a", "edge.b").where("a > b").distinct())
-        edges = small.checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen or not now[0]:
-            break
-        seen = now
+                 .select("edge.a", "edge.b").where("a > b").distinct().checkpoint())
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 

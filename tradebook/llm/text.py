@@ -19,6 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Words remembered by one task; bounds memory, not results.
 REMEMBERED_WORDS = 200_000
+_COPIED = 128
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,8 +38,9 @@ def whole_text(column: str | Column = "text") -> Column:
 
 
 def encoded(column: pa.Array) -> Iterator[bytes]:
-    """UTF-8 bytes of each text of an Arrow column, NULL as empty."""
-    return (value or b"" for value in column.cast(pa.binary()).to_pylist())
+    """UTF-8 bytes of each text of an Arrow column, NULL as empty; few texts are copied at a time."""
+    for start in range(0, len(column), _COPIED):
+        yield from (value or b"" for value in column.slice(start, _COPIED).cast(pa.binary()).to_pylist())
 
 
 class WordCodes(dict):

@@ -2,7 +2,8 @@
 
 The word tokenizer drops white space, splits letters from everything else and lower-cases, so the
 ids of a text are those of its pieces in turn. Processes remember the ids of words, and of pieces as
-words of their own; most repeat.
+words of their own; most repeat. Large vocabularies consist mostly of words that occur once, so a process
+that remembers many words adds others only from their second use on.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tradebook.llm.text import whole_text
+from tradebook.llm.text import encoded, whole_text
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 ID_BYTES = 4
@@ -31,7 +32,9 @@ def tokenizer_file(name: str = WORD_TOKENIZER, folder: str | None = None) -> str
 
 
 # Words remembered by a process; bounds memory, not results.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
+REMEMBERED_AT_ONCE = 50_000
+_SEEN = 1 << 22  # places that mark words by their hash as seen before
 # Letters, or a run of anything else. A run that ends in an apostrophe may begin a contraction, which
 # the tokenizer keeps together, so it takes the rest of the word along.
 _PIECES = re.compile(r"[^\W\d_]+|(?:[\W\d_])+(?:(?<=').+)?", re.DOTALL)
@@ -69,7 +72,7 @@ class WordTokens(dict):
 
     def __init__(self, path: str):
         super().__init__()
-        self.pieces = _PieceTokens(Tokenizer.from_file(path))
+        self.pieces, self.seen = _PieceTokens(Tokenizer.from_file(path)), bytearray(_SEEN)
 
     def __missing__(self, word: bytes) -> bytes:
         plain = word.decode()
@@ -78,7 +81,10 @@ class WordTokens(dict):
         else:
             parts = _PIECES.findall(word.lower().decode())
             found = self.pieces.ids(parts[0]) if len(parts) == 1 else b"".join(self[part.encode()] for part in parts)
-        if len(self) < REMEMBERED:
+        place = hash(word) % _SEEN
+        if len(self) >= REMEMBERED_AT_ONCE and not self.seen[place]:
+            self.seen[place] = 1
+        elif len(self) < REMEMBERED:
             self[word] = found
         return found
 
@@ -96,10 +102,10 @@ def word_tokens(path: str) -> WordTokens:
 def token_count(text: Column, path: str) -> Column:
     """Number of tokens of a text; NULL counts as empty."""
 
-    @F.pandas_udf("long")
-    def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = word_tokens(path)
         for batch in texts:
-            yield pd.Series([len(words.ids(t.encode())) // ID_BYTES for t in batch], dtype="int64")
+            yield pa.array([len(words.ids(text)) // ID_BYTES for text in encoded(batch)], pa.int64())
 
     return count(whole_text(text))

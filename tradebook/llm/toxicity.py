@@ -15,12 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradebook.llm.text import REMEMBERED_WORDS, whole_text
+from tradebook.llm.text import REMEMBERED_WORDS, encoded, whole_text
 from tradebook.session import shared_dir
 
 FEATURES = 1 << 18
@@ -161,11 +162,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """The chance, from 0 to 1, that a text is toxic. NULL scores as the empty text."""
 
-    @F.pandas_udf(T.DoubleType())
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(T.DoubleType())
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         slots = _Slots()
         for batch in texts:
-            yield pd.Series([model.score(word_features(t, slots)) for t in batch], dtype="float64")
+            yield pa.array([model.score(word_features(text.decode(), slots)) for text in encoded(batch)], pa.float64())
 
     return score(whole_text(text))
 
